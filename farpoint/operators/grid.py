@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.functions.joins import key_join
 from farpoint.functions.geometry import (
     as_col,
     block_offsets,
@@ -160,7 +161,7 @@ def point_labels(points: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
     stats = block_sums(
         cells.groupBy(*by, "i", "j").agg(F.count(F.lit(1)).alias("size")), by, radius=3, inner=1
     ).select(*by, "i", "j", F.col("n_inner").alias("n3"), F.col("n_outer").alias("n7"))
-    return cells.join(stats, on=[*by, "i", "j"], how="inner").withColumn(
+    return key_join(cells, stats, [*by, "i", "j"], null_safe=by).withColumn(
         "label", label_expr(F.col("n3"), F.col("n7"), m)
     )
 

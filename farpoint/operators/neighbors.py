@@ -35,6 +35,7 @@ from farpoint.functions.geometry import (
     floor_index,
     normalize_zero,
 )
+from farpoint.functions.joins import key_join
 from farpoint.operators.grid import block_sums
 
 # Buckets are 1% wider than D so that rounding in x / side can never push
@@ -80,7 +81,7 @@ def _pairs(left: DataFrame, right: DataFrame, d, by: Sequence[str], left_cols: S
         (F.col("bj") + o["b"]).alias("bj"),
     )
     rb = _buckets(right, d, by).select(*by, "bx", "bj", *[F.col(c).alias(f"r_{c}") for c in right_cols])
-    joined = lq.join(rb, on=[*by, "bx", "bj"], how="inner")
+    joined = key_join(lq, rb, [*by, "bx", "bj"], null_safe=by)
     dist = distance(F.col("l_x"), F.col("l_y"), F.col("r_x"), F.col("r_y"))
     return joined.withColumn("dist", dist).where(F.col("dist") <= as_col(d)).drop("bx", "bj")
 
@@ -119,7 +120,7 @@ def outlier_candidates(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataF
         .where(F.col("n_inner") <= as_col(m))
         .select(*by, F.col("i").alias("ci"), F.col("j").alias("cj"))
     )
-    return cells.join(sparse, on=[*by, "ci", "cj"], how="left_semi").drop("ci", "cj")
+    return key_join(cells, sparse, [*by, "ci", "cj"], how="left_semi", null_safe=by).drop("ci", "cj")
 
 
 def outlier_coords(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
@@ -128,15 +129,16 @@ def outlier_coords(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame
     check_threshold(m)
     cand = outlier_candidates(coords, d, m, by)
     counts = coordinate_counts(cand.select(*by, "x", "y"), coords, d, by)
-    return cand.join(counts, on=[*by, "x", "y"], how="inner").where(F.col("n_neighbors") <= as_col(m))
+    return key_join(cand, counts, [*by, "x", "y"], null_safe=by).where(F.col("n_neighbors") <= as_col(m))
 
 
-def _attach_to_points(points: DataFrame, per_coord: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def attach_to_points(points: DataFrame, per_coord: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Join per-coordinate results back to the points at that coordinate."""
     keyed = points.select(
         *by, "id", "x", "y", normalize_zero(F.col("x")).alias("_kx"), normalize_zero(F.col("y")).alias("_ky")
     )
     right = per_coord.select(*by, F.col("x").alias("_kx"), F.col("y").alias("_ky"), *cols)
-    return keyed.join(right, on=[*by, "_kx", "_ky"], how="inner").drop("_kx", "_ky")
+    return key_join(keyed, right, [*by, "_kx", "_ky"], null_safe=by).drop("_kx", "_ky")
 
 
 def neighbor_counts(points: DataFrame, d, by: Sequence[str] = ()) -> DataFrame:
@@ -144,14 +146,14 @@ def neighbor_counts(points: DataFrame, d, by: Sequence[str] = ()) -> DataFrame:
     check_distance(d)
     coords = weighted_coords(points, by)
     counts = coordinate_counts(coords.select(*by, "x", "y"), coords, d, by)
-    return _attach_to_points(points, counts, by, ["n_neighbors"]).select(*by, "id", "n_neighbors")
+    return attach_to_points(points, counts, by, ["n_neighbors"]).select(*by, "id", "n_neighbors")
 
 
 def exact_outliers(points: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
     """Every point with B <= M: ``by..., id, x, y, n_neighbors``."""
     coords = weighted_coords(points, by)
     found = outlier_coords(coords, d, m, by)
-    return _attach_to_points(points, found, by, ["n_neighbors"]).select(*by, "id", "x", "y", "n_neighbors")
+    return attach_to_points(points, found, by, ["n_neighbors"]).select(*by, "id", "x", "y", "n_neighbors")
 
 
 def exact_outlier_count(points: DataFrame, d, m, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -190,7 +192,6 @@ def is_outlier_flags(points: DataFrame, d, m, by: Sequence[str] = ()) -> DataFra
     the points that survive pruning."""
     found = exact_outliers(points, d, m, by).select(*by, "id", F.lit(True).alias("is_outlier"))
     return (
-        points.select(*by, "id")
-        .join(found, on=[*by, "id"], how="left")
+        key_join(points.select(*by, "id"), found, [*by, "id"], how="left", null_safe=by)
         .select(*by, "id", F.coalesce(F.col("is_outlier"), F.lit(False)).alias("is_outlier"))
     )

@@ -7,6 +7,8 @@ survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the operators rely on; the caller owns the session, so these
@@ -30,9 +32,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from the SparkContext or from ``spark.checkpoint.dir``; raises
-    when neither is set, since a machine-local fallback would not survive
-    executor loss on a cluster.
+    Read from the SparkContext or from ``spark.checkpoint.dir``.  When
+    neither is set a cluster session raises, since a machine-local folder
+    would not survive the loss of an executor; a local-mode session gets
+    a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,7 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session (tests, notebooks) has no executors to
+        # lose, so a fresh local folder is as good as shared storage.
+        conf = tempfile.mkdtemp(prefix="farpoint-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
@@ -49,3 +56,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "farpoint", *parts])
+
+
+def store_path(spark: SparkSession, name: str, source: str) -> str:
+    """A stored-table folder for job ``name`` fed from input ``source``:
+    distinct inputs never share a stored table."""
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, name, digest)
