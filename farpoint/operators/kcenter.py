@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 from farpoint.functions.geometry import distance
 from farpoint.functions.joins import key_join
 
+# Without keys, up to this many centres travel inside the expression as a
+# literal; more are broadcast as a one-row table.
+LITERAL_CENTRES = 1000
+
 def _check_k(k: int, name: str = "k") -> None:
     if k is None or int(k) != k or int(k) < 1:
         raise ValueError(f"{name} must be an integer >= 1, got {k!r}")
@@ -65,16 +69,39 @@ def centre_arrays(centres: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _with_centres(points: DataFrame, arrays: DataFrame, by: Sequence[str], small: bool) -> DataFrame:
     """Attach each key's centre array to its points.  Without keys the
-    array table is a single row of at most k centres and is broadcast;
+    array is a single row of at most k centres, read once and inlined as
+    a literal (broadcast when it is long);
     with ``small`` the number of keys is bounded by a parameter and it is
     broadcast too; otherwise adaptive execution picks the join from the
     measured size."""
     if not by:
+        row = arrays.first()
+        centres = row["c"] if row is not None and row["c"] is not None else []
+        if len(centres) <= LITERAL_CENTRES:
+            return points.withColumn("c", _literal_centres(centres))
         return points.crossJoin(F.broadcast(arrays))
     right = F.broadcast(arrays) if small else arrays
     return key_join(points, right, by, null_safe=by)
 
 
+def _literal_centres(centres) -> Column:
+    """A short list of centres as a literal array of (pick, id, x, y)."""
+    typ = "array<struct<pick:int,id:bigint,x:double,y:double>>"
+    if not centres:
+        return F.lit(None).cast(typ)
+    return F.array(
+        *[
+            F.struct(
+                F.lit(int(c["pick"])).cast("int").alias("pick"),
+                F.lit(int(c["id"])).cast("bigint").alias("id"),
+                F.lit(float(c["x"])).cast("double").alias("x"),
+                F.lit(float(c["y"])).cast("double").alias("y"),
+            )
+            for c in centres
+        ]
+    )
+
+
 def _materialize(df: DataFrame, small: bool) -> DataFrame:
     """Cut the lineage of the centre table between traversal steps.
 

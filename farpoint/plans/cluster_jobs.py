@@ -75,9 +75,6 @@ def auto_radius(
     if centres is None:
         centres = kc.kcenter(points, k, groups, by, k_col)
     radius = kc.clustering_radius(points, centres, by).select(*by, "radius")
-    counts = points.groupBy(*by).agg(F.count(F.lit(1)).alias("n_points")) if by else points.agg(
-        F.count(F.lit(1)).alias("n_points")
-    )
     if not by:
         row = radius.collect()
         if not row or row[0]["radius"] is None:
@@ -85,8 +82,9 @@ def auto_radius(
         r = row[0]["radius"]
         if r == 0:
             raise ValueError("the k-center radius is 0: every point coincides with a centre")
-        approx = grid.approx_outliers(points, r, m)
-        return counts.crossJoin(approx).select("n_points", F.lit(r).alias("radius"), "n_sure", "n_uncertain")
+        totals = grid.totals_from_cells(grid.classify_cells(points, r, m))
+        return totals.select("n_points", F.lit(r).alias("radius"), "n_sure", "n_uncertain")
+    counts = points.groupBy(*by).agg(F.count(F.lit(1)).alias("n_points"))
     with_r = key_join(points, radius.where(F.col("radius") > 0), by, null_safe=by)
     totals = grid.totals_from_cells(grid.classify_cells(with_r, "radius", m, [*by, "radius"]), [*by, "radius"])
     out = key_join(key_join(counts, radius, by, how="left", null_safe=by), totals.drop("n_points", "radius"), by, how="left", null_safe=by)
@@ -124,8 +122,8 @@ def novelty_by_training_radius(
     train = xy_only(points.where(F.col("observed_at") < cut)).persist(StorageLevel.MEMORY_AND_DISK)
     test = xy_only(points.where(F.col("observed_at") >= cut))
     centres = kc.kcenter(train, k, groups)
-    radius = kc.clustering_radius(train, centres).select("radius")
-    model = centres.crossJoin(radius)
+    radius = kc.clustering_radius(train, centres).first()["radius"]
+    model = centres.withColumn("radius", F.lit(radius).cast("double"))
     path = model_path or work_path(spark, "novelty_model")
     model.write.mode("overwrite").parquet(path)
     return score_novelty(test, spark.read.parquet(path))
@@ -135,9 +133,11 @@ def score_novelty(points: DataFrame, model: DataFrame) -> DataFrame:
     """Points farther from their nearest stored centre than the stored
     radius: ``id, pick, dist``."""
     centres = model.select("pick", "id", "x", "y")
-    radius = model.agg(F.max("radius").alias("radius"))
-    near = kc.nearest_centre(points, centres).crossJoin(F.broadcast(radius))
-    return near.where(F.col("dist") > F.col("radius")).select("id", "pick", "dist")
+    radius = model.agg(F.max("radius")).first()[0]
+    if radius is None:
+        return points.sparkSession.createDataFrame([], "id bigint, pick int, dist double")
+    near = kc.nearest_centre(points, centres)
+    return near.where(F.col("dist") > F.lit(float(radius))).select("id", "pick", "dist")
 
 
 # Fixed service sites -------------------------------------------------------
