@@ -15,11 +15,11 @@ from farpoint.operators import neighbors as nb
 from farpoint.plans.cluster_jobs import auto_radius
 from farpoint.session import store_path, work_path
 from farpoint.sources import text
-from farpoint.sources.tables import read_table
+from farpoint.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "point_lines").select("path", "line_no", "line")
+    return spread(read_table(spark, tables_dir, "point_lines").select("path", "line_no", "line"))
 
 
 def parse_points(spark: SparkSession, tables_dir: str) -> DataFrame:

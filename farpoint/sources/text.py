@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 # point followed by digits), optional exponent.  ASCII digits only.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # NaN and infinity spellings, in any case and optionally signed.
-NOT_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+NOT_FINITE_WORDS = [sign + word for sign in ("", "+", "-") for word in ("nan", "inf", "infinity")]
 # ASCII white space only; other characters are text.
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
+ASCII_SPACE = " \t\n\x0b\f\r"
 
 BLANK = "blank"
 ONE_FIELD = "one_field"
@@ -28,18 +28,25 @@ NOT_FINITE = "not_finite"
 NOT_A_NUMBER = "not_a_number"
 
 
-def _field(body: Column, n: int) -> Column:
-    """The n-th comma-separated field (0-based), trimmed of spaces and tabs."""
-    raw = F.get(F.split(body, ",", -1), n)
-    return F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
+def _field(fields: Column, n: int) -> Column:
+    """The n-th comma-separated field (0-based), trimmed of spaces and
+    tabs; empty when the line has fewer fields."""
+    return F.btrim(F.coalesce(F.get(fields, n), F.lit("")), F.lit(" \t"))
 
 
 def parse_line(line: Column) -> Column:
     """Struct (x, y, problem) for a raw line; x and y are null and problem
-    names the first failed rule when the line is invalid."""
-    body = F.regexp_replace(line, "\r$", "")
-    f0 = _field(body, 0)
-    f1 = _field(body, 1)
+    names the first failed rule when the line is invalid.  Only the
+    number check uses a regular expression; the rest are plain string
+    functions."""
+    body = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - F.lit(1))).otherwise(line)
+    return _parse_body(body)
+
+
+def _parse_body(body: Column) -> Column:
+    fields = F.split(body, ",", 3)
+    f0 = _field(fields, 0)
+    f1 = _field(fields, 1)
     x = f0.try_cast("double")
     y = f1.try_cast("double")
 
@@ -47,9 +54,9 @@ def parse_line(line: Column) -> Column:
         return f.rlike(NUMBER_PATTERN) & v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
     problem = (
-        F.when(body.rlike(BLANK_PATTERN), F.lit(BLANK))
+        F.when(F.btrim(body, F.lit(ASCII_SPACE)) == F.lit(""), F.lit(BLANK))
         .when(~body.contains(","), F.lit(ONE_FIELD))
-        .when(f0.rlike(NOT_FINITE_PATTERN) | f1.rlike(NOT_FINITE_PATTERN), F.lit(NOT_FINITE))
+        .when(F.lower(f0).isin(*NOT_FINITE_WORDS) | F.lower(f1).isin(*NOT_FINITE_WORDS), F.lit(NOT_FINITE))
         .when(~(numeric(f0, x) & numeric(f1, y)), F.lit(NOT_A_NUMBER))
     )
     ok = problem.isNull()
