@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.joins import key_join
 from farpoint.operators import grid
 from farpoint.operators import kcenter as kc
+from farpoint.operators import neighbors as nb
 from farpoint.plans.outlier_jobs import load_points
 from farpoint.session import work_path
 from farpoint.sources.readings import xy_only
@@ -196,6 +197,28 @@ def site_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def outliers_by_site(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int = 5) -> DataFrame:
+    """Per service site, the clean points nearest to it and how many of
+    them are exact, sure and uncertain outliers of the whole clean set:
+    ``site_id, n_points, n_exact, n_sure, n_uncertain``.  Shows which
+    sites' surroundings hold the isolated readings."""
+    points = xy_only(load_points(spark, tables_dir))
+    near = nearest_sites(spark, tables_dir).select("id", "site_id")
+    labels = grid.point_labels(points, d, m).select("id", "label")
+    exact = nb.exact_outliers(points, d, m).select("id", F.lit(True).alias("is_exact"))
+    rows = near.join(labels, on="id").join(exact, on="id", how="left")
+
+    def n(cond):
+        return F.count(F.when(cond, 1)).cast("bigint")
+
+    return rows.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        n(F.col("is_exact").isNotNull()).alias("n_exact"),
+        n(F.col("label") == grid.SURE).alias("n_sure"),
+        n(F.col("label") == grid.UNCERTAIN).alias("n_uncertain"),
+    )
+
+
 def uncovered_points(spark: SparkSession, tables_dir: str, r: float = 10.0) -> DataFrame:
     return nearest_sites(spark, tables_dir).where(F.col("dist") > F.lit(float(r))).select(
         "id", "x", "y", "site_id", "dist"

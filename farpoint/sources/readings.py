@@ -56,9 +56,9 @@ def clean_points(readings: DataFrame, extra: list[str] | None = None) -> DataFra
 
 
 def exclusion_counts(readings: DataFrame) -> DataFrame:
-    """Distinct point ids excluded from the clean table, by reason:
-    ``reason, n_points`` with reasons ``null_coordinate`` and
-    ``non_finite_coordinate``."""
+    """Rows and distinct point ids excluded from the clean table, by
+    reason: ``reason, n_rows, n_points`` with reasons ``null_coordinate``
+    and ``non_finite_coordinate``."""
     x, y = F.col("x"), F.col("y")
     reason = (
         F.when(x.isNull() | y.isNull(), F.lit("null_coordinate"))
@@ -68,7 +68,7 @@ def exclusion_counts(readings: DataFrame) -> DataFrame:
         readings.select("point_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
-        .agg(F.countDistinct("point_id").alias("n_points"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("point_id").alias("n_points"))
     )
 
 
