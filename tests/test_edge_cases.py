@@ -87,3 +87,16 @@ def test_far_coordinates_fail_loudly(spark):
     df = pts(spark, [(0, 0), (1e300, 0)])
     with pytest.raises(Exception):
         grid.cell_counts(df, 1e-3).collect()
+
+
+def test_as_points_casts_and_drops_bad_rows(spark):
+    from farpoint.sources.points import as_points, point_count
+
+    raw = spark.createDataFrame(
+        [(1, "1.5", 2), (2, None, 1), (3, "nan", 1), (4, "3", 4)], "k int, a string, b int"
+    )
+    got = sorted(tuple(r) for r in as_points(raw, "k", "a", "b", partitions=3).collect())
+    assert got == [(1, 1.5, 2.0), (4, 3.0, 4.0)]
+    assert point_count(as_points(raw, "k", "a", "b")).first().n_points == 2
+    with pytest.raises(Exception):
+        as_points(raw, "k", "a", "b", strict=True).collect()
