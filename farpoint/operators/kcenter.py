@@ -143,34 +143,78 @@ def farthest_first(
         F.lit(None).cast("double").alias("dist"),
     )
     small = small_keys or not by
+    if small:
+        return _traverse_small(pts, centres, k, by, k_col)
     centres = _materialize(centres, small)
     for pick in range(1, int(k)):
         arrays = centre_arrays(centres, by)
         near = _with_centres(pts, arrays, by, small_keys).select(
             *by, "id", "x", "y", _nearest(F.col("c"))["dist"].alias("d")
         )
-        # Farthest point; among equally far points the smallest id.
-        best = F.max(F.struct(F.col("d"), (-F.col("id")).alias("nid"), "id", "x", "y")).alias("b")
-        chosen = (near.groupBy(*by).agg(best) if by else near.agg(best)).where(F.col("b.d") > 0)
-        if k_col is not None:
-            chosen = chosen.where(F.lit(pick) < F.col(k_col))
-        step = _materialize(
-            chosen.select(
-                *by,
-                F.lit(pick).cast("int").alias("pick"),
-                F.col("b.id").alias("id"),
-                F.col("b.x").alias("x"),
-                F.col("b.y").alias("y"),
-                F.col("b.d").alias("dist"),
-            ),
-            small,
-        )
+        chosen = _farthest(near, by, pick, k_col)
+        step = _materialize(chosen, small)
         if step.isEmpty():
             break
         centres = _materialize(centres.unionByName(step), small)
     return centres
 
 
+def _farthest(near: DataFrame, by: Sequence[str], pick: int, k_col: str | None) -> DataFrame:
+    """Per key the point farthest from its nearest centre (ties: smallest
+    id), as the centre numbered ``pick``; keys whose points all sit on
+    centres, or that have their k centres, give none."""
+    best = F.max(F.struct(F.col("d"), (-F.col("id")).alias("nid"), "id", "x", "y")).alias("b")
+    chosen = (near.groupBy(*by).agg(best) if by else near.agg(best)).where(F.col("b.d") > 0)
+    if k_col is not None:
+        chosen = chosen.where(F.lit(pick) < F.col(k_col))
+    return chosen.select(
+        *by,
+        F.lit(pick).cast("int").alias("pick"),
+        F.col("b.id").alias("id"),
+        F.col("b.x").alias("x"),
+        F.col("b.y").alias("y"),
+        F.col("b.d").alias("dist"),
+    )
+
+
+def _traverse_small(pts: DataFrame, seed: DataFrame, k: int, by: Sequence[str], k_col: str | None) -> DataFrame:
+    """The traversal when the keys are bounded by parameters: the chosen
+    centres (at most k per key) stay on the driver between passes and go
+    out to the tasks inside the expression, as a literal array (no keys)
+    or a literal map from the key to its array (one key column), so each
+    pass is a single scan and aggregate with no join."""
+    spark = pts.sparkSession
+    schema = seed.schema
+    rows = seed.collect()
+    for pick in range(1, int(k)):
+        if not rows:
+            break
+        if not by:
+            c = _literal_centres([r.asDict() for r in rows])
+        elif len(by) == 1 and all(r[by[0]] is not None for r in rows):
+            key_type = pts.schema[by[0]].dataType
+            groups: dict = {}
+            for r in rows:
+                groups.setdefault(r[by[0]], []).append(r.asDict())
+            pairs = [
+                x
+                for key, cs in groups.items()
+                for x in (F.lit(key).cast(key_type), _literal_centres(sorted(cs, key=lambda v: v["pick"])))
+            ]
+            c = F.element_at(F.create_map(*pairs), F.col(by[0]))
+        else:
+            arrays = centre_arrays(spark.createDataFrame(rows, schema), by)
+            near_c = key_join(pts, F.broadcast(arrays), by, null_safe=by).select(*by, "id", "x", "y", "c")
+            c = None
+        source = near_c if c is None else pts.withColumn("c", c)
+        near = source.select(*by, "id", "x", "y", _nearest(F.col("c"))["dist"].alias("d"))
+        new = _farthest(near, by, pick, k_col).collect()
+        if not new:
+            break
+        rows = rows + new
+    return spark.createDataFrame(rows, schema)
+
+
 def kcenter_coreset(
     points: DataFrame, k: int, groups, by: Sequence[str] = (), k_col: str | None = None
 ) -> DataFrame:
