@@ -94,7 +94,7 @@ def auto_radius(
 
 def auto_radius_outliers(spark: SparkSession, tables_dir: str, m: int = 5, k: int = 8, groups: int = 4) -> DataFrame:
     """D from the two-round k-center radius of the clean readings, then
-    the sure and uncertain totals at that D (the second original script)."""
+    the sure and uncertain totals at that D."""
     return auto_radius(_persisted_points(spark, tables_dir), m, k, groups)
 
 

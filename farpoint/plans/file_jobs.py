@@ -177,7 +177,7 @@ def ingest_point_files(spark: SparkSession, tables_dir: str, store: str | None =
     return landed_points(spark, where)
 
 
-# The original scripts, per uploaded file --------------------------------------
+# Outlier reports per uploaded file -------------------------------------------
 
 def _file_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = _lines(spark, tables_dir)
@@ -194,8 +194,8 @@ def outlier_report_from_text(
     spark: SparkSession, tables_dir: str, d: float = 1.0, m: int = 3, top: int = 5, listing_path: str | None = None
 ) -> DataFrame:
     """For each uploaded file: status, first invalid line, and the exact,
-    sure and uncertain outlier counts of the accepted files, with D and M
-    as in the first original script.  The exact method runs on every
+    sure and uncertain outlier counts of the accepted files (each file is
+    its own point set, ids are line numbers).  The exact method runs on every
     accepted file, whatever its size.  The ``top`` most isolated exact
     outliers and smallest cells of each file, and the first invalid line
     of each rejected file, are written under ``listing_path``."""
@@ -235,7 +235,7 @@ def kcenter_outlier_report_from_text(
     centres_path: str | None = None,
 ) -> DataFrame:
     """For each accepted file, D from its two-round k-center radius and the
-    sure and uncertain counts at that D, as in the second original script;
+    sure and uncertain counts at that D;
     rejected files get nulls.  The final centres of each file are written
     under ``centres_path``."""
     points, status = _file_points(spark, tables_dir)

@@ -120,8 +120,8 @@ def compare_outliers(
     top: int = 10,
     listing_path: str | None = None,
 ) -> DataFrame:
-    """Exact and grid totals for one D and M, as the original comparison
-    reports them: ``n_points, n_exact, n_sure, n_uncertain``.
+    """Exact and grid totals for one D and M side by side:
+    ``n_points, n_exact, n_sure, n_uncertain``.
 
     The two listings that go with the totals, the ``top`` most isolated
     exact outliers and the ``top`` smallest cells, are written under

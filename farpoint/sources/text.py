@@ -4,8 +4,7 @@ A line is valid when, after dropping one trailing carriage return and
 trimming spaces and tabs around each comma-separated field, it has at
 least two fields and the first two are finite decimal numbers (optional
 sign, digits with an optional point, optional exponent).  Extra fields
-are ignored, as the original scripts ignore everything after the second
-field.  Parsing is pure column expressions (regular expressions and a
+are ignored: only the first two fields are coordinates.  Parsing is pure column expressions (regular expressions and a
 cast), so it runs inside whole-stage codegen.
 """
 

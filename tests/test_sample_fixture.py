@@ -1,5 +1,4 @@
-"""The 15-point sample of the original scripts, with values derived by
-hand from the definitions (B counts the point itself, cells are
+"""A 15-point sample, with values derived by hand from the definitions (B counts the point itself, cells are
 floor(x/Λ) with Λ = D/(2·sqrt 2))."""
 
 from __future__ import annotations
