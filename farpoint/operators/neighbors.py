@@ -132,6 +132,19 @@ def outlier_coords(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame
     return key_join(cand, counts, [*by, "x", "y"], null_safe=by).where(F.col("n_neighbors") <= as_col(m))
 
 
+def outliers_among(probes: DataFrame, coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
+    """B for the probe points that are outliers of the whole set:
+    ``by..., id, x, y, n_neighbors`` for probes with B <= M.  Only probes
+    in sparse cells take part in the range join, so asking about a few
+    labelled or sampled points costs little however large the set is."""
+    check_distance(d)
+    check_threshold(m)
+    probe_coords = weighted_coords(probes, by).select(*by, "x", "y")
+    cand = key_join(outlier_candidates(coords, d, m, by), probe_coords, [*by, "x", "y"], how="left_semi", null_safe=by)
+    counts = coordinate_counts(cand.select(*by, "x", "y"), coords, d, by).where(F.col("n_neighbors") <= as_col(m))
+    return attach_to_points(probes, counts, by, ["n_neighbors"]).select(*by, "id", "x", "y", "n_neighbors")
+
+
 def attach_to_points(points: DataFrame, per_coord: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Join per-coordinate results back to the points at that coordinate."""
     keyed = points.select(

@@ -73,7 +73,8 @@ def label_quality_report(spark: SparkSession, tables_dir: str, d: float = 0.5, m
     the sure-or-uncertain label against the analysts' latest labels."""
     points, judged = _judged_points(spark, tables_dir)
     pts = xy_only(points)
-    exact = nb.exact_outliers(pts, d, m).select("id", F.lit(True).alias("is_exact"))
+    probes = pts.join(judged.select("id"), on="id", how="left_semi")
+    exact = nb.outliers_among(probes, nb.weighted_coords(pts), d, m).select("id", F.lit(True).alias("is_exact"))
     labelled = grid.point_labels(pts, d, m).select("id", "label")
     flags = judged.join(exact, on="id", how="left").join(labelled, on="id", how="left")
     methods = F.array(
@@ -124,8 +125,7 @@ def tune_outlier_params(
     probes = pts.join(judged, on="id", how="left_semi")
     counts = None
     for d in candidate_d:
-        low = nb.outlier_coords(coords, float(d), m_max).select("x", "y", "n_neighbors")
-        found = nb.attach_to_points(probes, low, [], ["n_neighbors"]).select(
+        found = nb.outliers_among(probes, coords, float(d), m_max).select(
             "id", "n_neighbors", F.lit(float(d)).alias("d")
         )
         counts = found if counts is None else counts.unionByName(found)
