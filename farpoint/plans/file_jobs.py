@@ -179,15 +179,18 @@ def ingest_point_files(spark: SparkSession, tables_dir: str, store: str | None =
 
 # Outlier reports per uploaded file -------------------------------------------
 
-def _file_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = _lines(spark, tables_dir)
-    status = text.file_status(text.parse_points(lines)).select(
+def _file_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines parsed once and kept for the several passes of a report:
+    (accepted points, per-file status, first invalid line of failed
+    files)."""
+    parsed = text.parse_keep_line(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    status = text.file_status(parsed).select(
         "path",
         F.when(F.col("bad_line").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         "bad_line",
         "n_lines",
     )
-    return text.read_points(lines), status
+    return text.accepted_points(parsed), status, text.first_invalid(parsed)
 
 
 def outlier_report_from_text(
@@ -199,7 +202,7 @@ def outlier_report_from_text(
     accepted file, whatever its size.  The ``top`` most isolated exact
     outliers and smallest cells of each file, and the first invalid line
     of each rejected file, are written under ``listing_path``."""
-    points, status = _file_points(spark, tables_dir)
+    points, status, failed = _file_points(spark, tables_dir)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     path = listing_path or work_path(spark, "outlier_report_from_text")
     by = ["path"]
@@ -212,7 +215,7 @@ def outlier_report_from_text(
     cells.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).write.mode("overwrite").parquet(
         f"{path}/smallest_cells"
     )
-    text.failed_files(_lines(spark, tables_dir)).write.mode("overwrite").parquet(f"{path}/rejected")
+    failed.write.mode("overwrite").parquet(f"{path}/rejected")
     totals = compare.outlier_totals(points, d, m, by=by)
     ok = F.col("status") == "ok"
     return status.join(totals, on="path", how="left").select(
@@ -238,7 +241,7 @@ def kcenter_outlier_report_from_text(
     sure and uncertain counts at that D;
     rejected files get nulls.  The final centres of each file are written
     under ``centres_path``."""
-    points, status = _file_points(spark, tables_dir)
+    points, status, _ = _file_points(spark, tables_dir)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     by = ["path"]
     centres = kc.kcenter(points, k, groups, by)

@@ -94,12 +94,25 @@ def file_status(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parse_keep_line(lines: DataFrame) -> DataFrame:
+    """Every line parsed, keeping the raw text:
+    ``path, line_no, line, x, y, problem``."""
+    return lines.select("path", "line_no", "line", parse_line(F.col("line")).alias("p")).select(
+        "path", "line_no", "line", "p.x", "p.y", "p.problem"
+    )
+
+
 def failed_files(lines: DataFrame) -> DataFrame:
     """Files with an invalid line: ``path, bad_line, line, problem`` of the
     first invalid line."""
-    parsed = lines.select("path", "line_no", "line", parse_line(F.col("line")).alias("p"))
-    bad = parsed.where(F.col("p.problem").isNotNull())
-    first = F.min(F.struct("line_no", "line", F.col("p.problem").alias("problem"))).alias("f")
+    return first_invalid(parse_keep_line(lines))
+
+
+def first_invalid(parsed: DataFrame) -> DataFrame:
+    """The first invalid line of each failed file from parsed lines that
+    kept their raw text."""
+    bad = parsed.where(F.col("problem").isNotNull())
+    first = F.min(F.struct("line_no", "line", "problem")).alias("f")
     return bad.groupBy("path").agg(first).select(
         "path", F.col("f.line_no").alias("bad_line"), F.col("f.line").alias("line"), F.col("f.problem").alias("problem")
     )
@@ -109,7 +122,12 @@ def read_points(lines: DataFrame) -> DataFrame:
     """Point sets of the files whose lines are all valid:
     ``path, id, x, y`` with id = line number.  A file with any invalid
     line contributes nothing (see ``failed_files`` for the reason)."""
-    parsed = parse_points(lines)
+    return accepted_points(parse_points(lines))
+
+
+def accepted_points(parsed: DataFrame) -> DataFrame:
+    """``path, id, x, y`` of the files without an invalid line, from
+    parsed lines."""
     bad = parsed.where(F.col("problem").isNotNull()).select("path").distinct()
     ok = parsed.join(bad, on="path", how="left_anti")
     return ok.select("path", F.col("line_no").alias("id"), "x", "y")
