@@ -141,3 +141,24 @@ def test_kcenter_summary_laws(spark):
     radius = kc.clustering_radius(pts, kc.kcenter(pts, 8, 4)).first().radius
     assert max(r.max_dist for r in summary) == pytest.approx(radius, rel=1e-12)
     assert all(r.n_points >= 1 for r in summary)
+
+
+def test_kcenter_report_matches_each_file_alone(spark):
+    from farpoint.plans import file_jobs
+    from farpoint.sources import text
+
+    folder = data_dir(FOLDER)
+    rows = {r.path: r for r in file_jobs.kcenter_outlier_report_from_text(spark, folder).collect()}
+    points = text.read_points(spark.read.parquet(f"{folder}/point_lines.parquet"))
+    accepted = {r.path for r in points.select("path").distinct().collect()}
+    for path, got in rows.items():
+        if path not in accepted:
+            assert got.status == "rejected" and got.radius is None
+            continue
+        pts = points.where(F.col("path") == path).select("id", "x", "y")
+        r = kc.clustering_radius(pts, kc.kcenter(pts, 4, 2)).first().radius
+        assert got.status == "ok" and got.n_points == pts.count()
+        assert got.radius == pytest.approx(r, rel=1e-12)
+        if r > 0:
+            t = grid.approx_outliers(pts, r, 3).first()
+            assert (got.n_sure, got.n_uncertain) == (t.n_sure, t.n_uncertain)
