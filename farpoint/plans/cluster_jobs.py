@@ -144,10 +144,10 @@ def score_novelty(points: DataFrame, model: DataFrame) -> DataFrame:
 # Fixed service sites -------------------------------------------------------
 
 def _sites_as_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sites as centres ordered by site_id, so distance ties go to the
+    """Sites as centres; all share pick 0, so distance ties go to the
     smallest site_id."""
     sites = read_table(spark, tables_dir, "sites").select("site_id", "x", "y")
-    return sites.select(F.col("site_id").cast("int").alias("pick"), F.col("site_id").alias("id"), "x", "y")
+    return sites.select(F.lit(0).cast("int").alias("pick"), F.col("site_id").alias("id"), "x", "y")
 
 
 def _check_site_count(centres: DataFrame, limit: int = 100_000) -> None:
