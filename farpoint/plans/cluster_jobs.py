@@ -103,6 +103,25 @@ def auto_radius_by_fleet(spark: SparkSession, tables_dir: str, m: int = 5, k: in
     return auto_radius(points, m, k, groups, by=["fleet"])
 
 
+def kcenter_by_day(spark: SparkSession, tables_dir: str, k: int = 8, groups: int = 4) -> DataFrame:
+    """Per observation day, the two-round k-center radius of that day's
+    clean points: ``day, n_points, radius, far_id``, with ``far_id`` the
+    point reaching the radius.  Tracks how far the fleet spreads from day
+    to day; every day is its own key in one set of distributed passes."""
+    points = (
+        load_points(spark, tables_dir)
+        .select(F.to_date("observed_at").alias("day"), "id", "x", "y")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    by = ["day"]
+    centres = kc.kcenter(points, k, groups, by)
+    radius = kc.clustering_radius(points, centres, by)
+    counts = points.groupBy("day").agg(F.count(F.lit(1)).alias("n_points"))
+    return key_join(counts, radius, by, how="left", null_safe=by).select(
+        "day", "n_points", "radius", F.col("id").alias("far_id")
+    )
+
+
 def novelty_by_training_radius(
     spark: SparkSession,
     tables_dir: str,

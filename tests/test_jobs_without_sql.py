@@ -162,3 +162,17 @@ def test_kcenter_report_matches_each_file_alone(spark):
         if r > 0:
             t = grid.approx_outliers(pts, r, 3).first()
             assert (got.n_sure, got.n_uncertain) == (t.n_sure, t.n_uncertain)
+
+
+def test_kcenter_by_day_matches_each_day_alone(spark):
+    folder = data_dir(FOLDER)
+    rows = {r.day: r for r in cluster_jobs.kcenter_by_day(spark, folder).collect()}
+    points = outlier_jobs.load_points(spark, folder).select(F.to_date("observed_at").alias("day"), "id", "x", "y")
+    days = sorted(rows)
+    assert len(days) == points.select("day").distinct().count()
+    for day in days[:3] + days[-2:]:
+        pts = points.where(F.col("day") == F.lit(day)).select("id", "x", "y")
+        r = kc.clustering_radius(pts, kc.kcenter(pts, 8, 4)).first()
+        assert rows[day].n_points == pts.count()
+        assert rows[day].radius == pytest.approx(r.radius, rel=1e-12)
+        assert rows[day].far_id == r.id
