@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import is_finite
 
-POINT_COLUMNS = ["id", "x", "y", "source_id", "fleet", "observed_at"]
-
-
 def normalize_fleet(c: Column) -> Column:
     """Fleet name trimmed of surrounding white space and lower-cased;
     null stays null."""
