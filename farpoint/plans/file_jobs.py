@@ -206,7 +206,10 @@ def outlier_report_from_text(
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     path = listing_path or work_path(spark, "outlier_report_from_text")
     by = ["path"]
-    outl = nb.exact_outliers(points, d, m, by=by)
+    # The exact outliers feed both the listing and the totals.
+    coords = nb.weighted_coords(points, by).persist(StorageLevel.MEMORY_AND_DISK)
+    found = nb.outlier_coords(coords, d, m, by).persist(StorageLevel.MEMORY_AND_DISK)
+    outl = nb.attach_to_points(points, found, by, ["n_neighbors"])
     nb.rank_outliers(outl, top, by=by).select("path", "rank", F.col("id").alias("line_no"), "x", "y", "n_neighbors").write.mode(
         "overwrite"
     ).parquet(f"{path}/top_outliers")
@@ -216,7 +219,7 @@ def outlier_report_from_text(
         f"{path}/smallest_cells"
     )
     failed.write.mode("overwrite").parquet(f"{path}/rejected")
-    totals = compare.outlier_totals(points, d, m, by=by)
+    totals = compare.outlier_totals(points, d, m, by=by, coords=coords, found=found)
     ok = F.col("status") == "ok"
     return status.join(totals, on="path", how="left").select(
         "path",
