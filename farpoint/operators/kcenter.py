@@ -216,7 +216,12 @@ def _traverse_small(pts: DataFrame, seed: DataFrame, k: int, by: Sequence[str],
 
 
 def kcenter_coreset(
-    points: DataFrame, k: int, groups, by: Sequence[str] = (), k_col: str | None = None
+    points: DataFrame,
+    k: int,
+    groups,
+    by: Sequence[str] = (),
+    k_col: str | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Round 1: farthest-first within each group ``pmod(id, groups)``:
     ``by..., group_id, pick, id, x, y``.  A group with fewer than k
@@ -230,15 +235,23 @@ def kcenter_coreset(
         _check_k(groups, "groups")
         g = F.lit(int(groups)).cast("bigint")
     grouped = points.select(*by, F.pmod(F.col("id"), g).alias("group_id"), "id", "x", "y")
-    centres = farthest_first(grouped, k, [*by, "group_id"], small_keys=not by, k_col=k_col)
+    centres = farthest_first(grouped, k, [*by, "group_id"], small_keys=small_keys or not by, k_col=k_col)
     return centres.select(*by, "group_id", "pick", "id", "x", "y")
 
 
-def kcenter(points: DataFrame, k: int, groups, by: Sequence[str] = (), k_col: str | None = None) -> DataFrame:
+def kcenter(
+    points: DataFrame,
+    k: int,
+    groups,
+    by: Sequence[str] = (),
+    k_col: str | None = None,
+    small_keys: bool = False,
+) -> DataFrame:
     """Two-round k-center: ``by..., pick, id, x, y``.  Round 2 traverses
-    only the coreset, at most groups·k points per key."""
-    coreset = kcenter_coreset(points, k, groups, by, k_col)
-    final = farthest_first(coreset.select(*by, "id", "x", "y"), k, by, k_col=k_col)
+    only the coreset, at most groups·k points per key.  ``small_keys``
+    declares the keys bounded by parameters (see ``farthest_first``)."""
+    coreset = kcenter_coreset(points, k, groups, by, k_col, small_keys)
+    final = farthest_first(coreset.select(*by, "id", "x", "y"), k, by, small_keys=small_keys, k_col=k_col)
     return final.select(*by, "pick", "id", "x", "y")
 
 

@@ -63,6 +63,7 @@ def auto_radius(
     by: list[str] | None = None,
     centres: DataFrame | None = None,
     k_col: str | None = None,
+    small_keys: bool = False,
 ) -> DataFrame:
     """Outlier distance from a two-round k-center radius, then grid totals
     at that distance: ``by..., n_points, radius, n_sure, n_uncertain``.
@@ -74,7 +75,7 @@ def auto_radius(
     """
     by = list(by or [])
     if centres is None:
-        centres = kc.kcenter(points, k, groups, by, k_col)
+        centres = kc.kcenter(points, k, groups, by, k_col, small_keys)
     radius = kc.clustering_radius(points, centres, by).select(*by, "radius")
     if not by:
         row = radius.collect()
