@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, quality, sharding
+from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, quality, sharding, url_rules
+
+
+# Rules of the URL job: a host with its subdomains, the beginning of the path, a verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +87,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit(""))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    host, path, verdict = (F.array(*map(F.lit, column)) for column in zip(*URL_RULES))
+    rules = spark.range(1).select(F.inline(F.arrays_zip(host.alias("host"), path.alias("path"), verdict.alias("verdict"))))
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
