@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, quality, sharding, url_rules
+from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, sharding, url_rules
 
 
 # Rules of the URL job: a host with its subdomains, the beginning of the path, a verdict.
@@ -94,3 +94,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     host, path, verdict = (F.array(*map(F.lit, column)) for column in zip(*URL_RULES))
     rules = spark.range(1).select(F.inline(F.arrays_zip(host.alias("host"), path.alias("path"), verdict.alias("verdict"))))
     return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
