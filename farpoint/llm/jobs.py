@@ -60,28 +60,36 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality labels (doc_id, label) outside the held-out third."""
+    return _table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learnt from labels outside the held-out third."""
-    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.quality_scores(_table(spark, folder, "documents"), labels.where(~_held_out()))
+    scored = quality.quality_scores(_table(spark, folder, "documents"), training_labels(spark, folder))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def tokens(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """Token count and digests of each document's token ids and decoded text.
+def encoded(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """``docs`` with ids (binary, four bytes each), n_tokens and decoded text.
 
     ``tokenizer`` is a file of the folder that TOKENIZER_DIR names, or a path.
     """
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    ids = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return ids.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    return (
+        docs.withColumn("ids", bpe.encode(F.col("text"), path))
+        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+        .withColumn("decoded", bpe.decode(F.col("ids"), path))
     )
 
 
+def tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of each document's token ids and decoded text."""
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return encoded(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_tokens", *digests)
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses because other documents repeat them."""
     kept = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
