@@ -31,6 +31,7 @@ MIN_PERCENT = 85  # Jaccard similarity that links two documents
 PERMUTATIONS = 72
 BAND_VALUES = 6  # two documents at the limit miss all 24 bands once in 80,000 times
 BLOCK_ROWS = 1024  # documents of a band compared with each other in one go
+BLOCK_SHINGLES = 1 << 21  # and how many shingles they may have
 _DEVIATIONS = 4.0  # an estimate this far below the limit rules a pair out
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,9 +106,9 @@ def _least_matches(min_percent: int) -> float:
     return n * share - _DEVIATIONS * (n * share * (1 - share)) ** 0.5
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of one bucket and block at a time, from batches sorted by both:
-    ids, signatures, groups the documents are in, and whether a row is a probe."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """One bucket and block at a time, from batches sorted by both: the bucket
+    and its rows' further columns, binary ones as one row of bytes each."""
     held = None
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -117,17 +118,21 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         bucket, block = held.column("bucket").to_numpy(), held.column("block").to_numpy()
         cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
         cuts = [0, *cuts.tolist(), *([len(held)] if batch is None else [])]
-        columns = [held.column(name).to_numpy() for name in ("id", "part", "probe")]
-        signatures = np.frombuffer(b"".join(held.column("signature").to_pylist()), np.uint8).reshape(len(held), -1)
+        columns = [
+            np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(held), -1)
+            if pa.types.is_binary(column.type)
+            else column.to_numpy()
+            for column in held.columns[2:]
+        ]
         for start, end in zip(cuts, cuts[1:]):
             if end - start > 1:
-                ids, parts, probes = (column[start:end] for column in columns)
-                yield ids, signatures[start:end], parts, probes
+                yield int(bucket[start]), tuple(column[start:end] for column in columns)
         held = held.slice(cuts[-1])
 
 
-def _tree_pairs(ids: np.ndarray, signatures: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+def _tree_pairs(bucket: int, columns: tuple[np.ndarray, ...], least: float) -> Iterator[tuple[int, int]]:
     """Pairs of a spanning tree of highest estimated similarity (Prim's algorithm)."""
+    ids, signatures = columns
     best = (signatures == signatures[0]).sum(axis=1).astype(np.int32)
     nearest = np.zeros(len(ids), np.int64)
     best[0] = -1  # in the tree
@@ -141,41 +146,47 @@ def _tree_pairs(ids: np.ndarray, signatures: np.ndarray, least: float) -> Iterat
         best[new] = -1
 
 
-def _cross_pairs(ids: np.ndarray, signatures: np.ndarray, parts: np.ndarray, probes: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """Pairs of a probe and a document of another group that may be similar."""
-    members = np.flatnonzero(~probes)
+def _cross_links(bucket: int, columns: tuple[np.ndarray, ...], least: float, min_percent: int) -> Iterator[tuple[int, int]]:
+    """Links between documents of different groups, enough to join all groups
+    that are linked.  A pair that shares several bands is compared in the first."""
+    ids, signatures, parts, probes, bands, sets = columns
+    bands, parts, members = np.stack(bands), parts.copy(), np.flatnonzero(~probes)
     for probe in np.flatnonzero(probes):
+        here = np.flatnonzero(bands[probe] == bucket)[0]
         others = members[parts[members] != parts[probe]]
-        similar = (signatures[others] == signatures[probe]).sum(axis=1) >= least
-        yield from ((int(ids[probe]), int(other)) for other in ids[others[similar]])
-
+        others = others[(signatures[others] == signatures[probe]).sum(axis=1) >= least]
+        others = others[(bands[others] == bands[probe]).argmax(axis=1) == here]
+        if not len(others):
+            continue
+        own, shingles = sets[probe].view(np.uint64), np.concatenate(sets[others]).view(np.uint64)
+        sizes = np.fromiter(map(len, sets[others]), np.int64, len(others))
+        at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        common = np.add.reduceat((own[at] == shingles).astype(np.int64), np.cumsum(sizes) - sizes)
+        for other in others[100 * common >= min_percent * (len(own) + sizes - common)]:
+            if parts[other] != parts[probe]:
+                yield int(ids[probe]), int(ids[other])
+                parts[parts == parts[other]] = parts[probe]
 
-def _pairs(rows: DataFrame, within: Callable[..., Iterator[tuple[int, int]]]) -> DataFrame:
-    """Distinct pairs (a < b) that ``within`` finds in the blocks of ``rows``."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[tuple[int, int]] = set()
-        for group in _groups(batches):
-            found.update((min(pair), max(pair)) for pair in within(*group) if pair[0] != pair[1])
-            if len(found) > 100_000:
-                yield batch(found)
-                found.clear()
-        yield batch(found)
+def _pairs(rows: DataFrame, find: Callable[[int, tuple[np.ndarray, ...]], Iterator[tuple[int, int]]]) -> DataFrame:
+    """Distinct pairs (a < b) that ``find`` makes of the blocks of ``rows``, whose
+    first columns are bucket and block."""
 
-    def batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
-        table = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {(min(pair), max(pair)) for group in _groups(batches) for pair in find(*group) if pair[0] != pair[1]}
+        table = np.array(sorted(found), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
 
-    blocks = rows.select("bucket", "block", "id", "signature", "part", "probe").repartition("bucket", "block")
-    return blocks.sortWithinPartitions("bucket", "block", "id").mapInArrow(find, "a long, b long").distinct()
+    blocks = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
+    return blocks.mapInArrow(search, "a long, b long").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """``pairs`` with ``linked``: whether their whole shingle sets are similar enough."""
+    """The ``pairs`` whose whole shingle sets are similar enough."""
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (common * 100 >= union * min_percent).alias("linked"))
+    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * min_percent).select("a", "b")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -224,38 +235,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     # Documents with equal sets are one class, named by the smallest doc_id.
     classes = stored(
         sketches.where(linkable)
-        .groupBy("set_key")
+        .groupBy("set_key", "shingles")
         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "classes",
     )
-    buckets = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    buckets = classes.select("id", "shingles", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("shingles")).where("size > 1")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     members = stored(
-        buckets.join(shared, "bucket")
+        buckets.drop("shingles")
+        .join(shared, "bucket")
         .join(classes.select("id", "signature"), "id")
         .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int")),
+        .withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int"))
+        .drop("size", "shingles"),
         "band-members",
     )
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
     shingles = _text_function(_shingle_arrays, shingle_words, "array<long>")(F.col("text"))
-    sets = stored(docs.select("doc_id", "text").join(candidates, "doc_id").select(F.col("doc_id").alias("id"), shingles.alias("shingles")), "shingle-sets")
+    # Joined the same way at every size: at scale neither side can be broadcast.
+    sets = stored(docs.select("doc_id", "text").join(candidates.hint("merge"), "doc_id").select(F.col("doc_id").alias("id"), shingles.alias("shingles")), "shingle-sets")
 
-    trees = members.select("*", F.lit(0).cast("long").alias("part"), F.lit(False).alias("probe"))
-    checked = stored(_linked(_pairs(trees, lambda i, s, _, __: _tree_pairs(i, s, least)), sets, min_percent), "checked-pairs")
-    roots = connected(checked.where("linked"))
+    trees = members.select("bucket", "block", "id", "signature")
+    links = _linked(_pairs(trees, lambda *group: _tree_pairs(*group, least)), sets, min_percent)
+    roots = connected(links)
 
-    # What is still apart in a band: its smaller groups are held against all of it.
+    # Where a band's documents are still apart, its smaller groups are held against all of it.
     parted = members.join(roots, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
     groups = parted.groupBy("bucket", "part").count()
-    apart = groups.groupBy("bucket").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    main = F.max_by("part", F.struct("count", "part")).alias("main")
+    apart = groups.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("parts")).where("parts > 1")
     open_rows = stored(parted.join(apart, "bucket"), "open-bands")
-    everyone = open_rows.withColumn("probe", F.lit(False))
-    probes = open_rows.where("part != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("probe", F.lit(True))
-    crossing = _pairs(everyone.unionByName(probes), lambda i, s, p, q: _cross_pairs(i, s, p, q, least))
-    more = _linked(crossing.join(checked, ["a", "b"], "left_anti"), sets, min_percent).where("linked")
-    roots = connected(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more.select("a", "b")))
+    probes = open_rows.where("part != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["bucket", "block", "id", "signature", "part", "probe", "bands", "shingles"]
+    crossing = (
+        open_rows.withColumn("probe", F.lit(False))
+        .unionByName(probes.withColumn("probe", F.lit(True)))
+        .join(classes.select("id", "bands"), "id")
+        .join(sets, "id")
+        .select(columns)
+    )
+    more = _pairs(crossing, lambda *group: _cross_links(*group, least, min_percent))
+    roots = connected(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     components = classes.join(roots, "id", "left").select("set_key", "copies", F.coalesce("root", "id").alias("component_id"))
     grouped = join_groups(sketches.where(linkable), stored(components, "components"), ["set_key"], "copies", sketches.count())
