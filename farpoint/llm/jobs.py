@@ -77,11 +77,7 @@ def encoded(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     ``tokenizer`` is a file of the folder that TOKENIZER_DIR names, or a path.
     """
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    return (
-        docs.withColumn("ids", bpe.encode(F.col("text"), path))
-        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-        .withColumn("decoded", bpe.decode(F.col("ids"), path))
-    )
+    return bpe.encode(docs, path, decoded=True).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _LETTERS = np.arange(256, dtype=np.uint64)
+_EXACT_VALUE = mix(_LETTERS + np.uint64(1))
 _LETTERS[65:91] += np.uint64(32)
 _BYTE_VALUE = mix(_LETTERS + np.uint64(1))
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -63,7 +64,9 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, ignore_case: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of the texts that ``offsets`` cuts from ``data``.
 
     Returns (hash per word, word offsets per text, start byte, end byte).
@@ -78,7 +81,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(closes[1:] & in_word) + 1
     powers, inverse = _power_tables(n + 1)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * powers[:n], out=total[1:])
+    values = _BYTE_VALUE if ignore_case else _EXACT_VALUE
+    np.cumsum(values[data] * powers[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
