@@ -175,12 +175,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     null.  Rows that share a doc_id count as documents of their own but lose
     the same lines, a null doc_id loses none, and an empty table stays empty.
     """
-    drops = repeated_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "dropped_from")
-    joined = docs.join(drops, F.col("doc_id") == F.col("dropped_from"), "left")
+    drops = repeated_lines(docs, min_chars, min_docs).toDF("_dropped_from", "_dropped")
+    joined = docs.join(drops, F.col("doc_id") == F.col("_dropped_from"), "left")
     others = [F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     return joined.select(
         *others,
-        _without_lines("text", "dropped").alias("text"),
+        _without_lines("text", "_dropped").alias("text"),
         F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(1)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

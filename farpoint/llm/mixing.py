@@ -165,7 +165,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     See ``copy_counts`` for the arguments and the rules.
     """
     taken = copy_counts(docs, weights, seed, max_copies).where("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("taken_id"), F.col("row_hash").alias("taken_hash"), "copies")
-    same = (row_key() == F.col("taken_hash")) & F.col("doc_id").eqNullSafe(F.col("taken_id"))
-    names = [F.col(c) for c in docs.columns]
-    return docs.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*names)
+    taken = taken.toDF(*(f"_taken_{name}" for name in taken.columns))
+    same = (row_key() == F.col("_taken_row_hash")) & F.col("doc_id").eqNullSafe(F.col("_taken_doc_id"))
+    copy = F.explode(F.sequence(F.lit(1), F.col("_taken_copies").cast("int"))).alias("_copy")
+    return docs.join(taken, same).select(*docs.columns, copy).drop("_copy")
