@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from farpoint.llm.words import text_slices, word_hashes
 
 CHUNK_BYTES = 512  # mean distance between cuts
-MAX_WORDS = 1_000_000  # words whose ids a Python worker remembers
-MAX_CHUNK_BYTES = 16 << 20  # and the size of the chunks that it does
+MAX_WORDS = 600_000  # words whose ids a Python worker remembers
+MAX_CHUNK_BYTES = 8 << 20  # and the size of the chunks that it does
 _SPACE = re.compile(rb"[ \t-\r]")
 _LAST_SPACE = re.compile(rb"[ \t-\r](?=[^ \t-\r]*\Z)")
 # Letters and the punctuation behind them, but nothing that could begin a

@@ -21,8 +21,8 @@ from farpoint.llm.tables import join_groups, stored
 
 MIN_CHARS = 40  # shorter lines are never dropped
 MIN_DOCS = 5  # documents that a line must be in to be dropped
-PAGE_BITS = 1 << 19  # filters are built and merged in pages of 64 KB
-MIN_PAGES, MAX_PAGES = 16, 4096  # at most 256 MB a filter
+PAGE_BITS = 1 << 16  # filters are merged in pages, with two bytes for a bit's number
+MIN_PAGES, MAX_PAGES = 16, 1 << 14  # at most 128 MB a filter
 BITS_PER_LINE = 8
 _SPACE = b" \t\n\x0b\x0c\r"
 
@@ -51,11 +51,8 @@ def _as_numbers(keys: list[bytes]) -> np.ndarray:
 
 
 def _task_filters(batches: Iterable[pa.RecordBatch], pages: int, min_chars: int) -> Iterator[pa.RecordBatch]:
-    """Pages of the two filters over the lines of one task.
-
-    A line that a document repeats is entered once for it.  Keys already
-    settled as seen again are not kept, so memory follows the task's input.
-    """
+    """Bits of the two filters over the lines of one task, by page: a line that
+    a document repeats is entered once for it."""
     seen: dict[bytes, bool] = {}
     for batch in batches:
         for text in batch.column(0):
@@ -63,38 +60,36 @@ def _task_filters(batches: Iterable[pa.RecordBatch], pages: int, min_chars: int)
                 seen[key] = key in seen
     keys, again = _as_numbers(list(seen)), np.fromiter(seen.values(), bool, len(seen))
     order = np.argsort(keys[:, 0] % np.uint64(pages), kind="stable")
-    keys, again = keys[order], again[order]
-    bits = _bits(keys, pages)
+    bits, again = _bits(keys[order], pages), again[order]
     numbers, starts = np.unique(bits[:, 0] // PAGE_BITS, return_index=True)
-    for number, start, end in zip(numbers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(bits)]):
-        inside = bits[start:end] - number * PAGE_BITS
-        filters = [np.zeros(PAGE_BITS, bool), np.zeros(PAGE_BITS, bool)]
-        filters[0][inside] = True
-        filters[1][inside[again[start:end]]] = True
-        once, twice = (np.packbits(f).tobytes() for f in filters)
-        yield pa.RecordBatch.from_pydict({"page": pa.array([number], pa.int32()), "once": [once], "twice": [twice]})
+    once, twice = [], []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(bits)]):
+        inside = (bits[start:end] % PAGE_BITS).astype("<u2")
+        once.append(inside.tobytes())
+        twice.append(inside[again[start:end]].tobytes())
+    columns = [pa.array(numbers, pa.int32()), pa.array(once, pa.binary()), pa.array(twice, pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, ["page", "once", "twice"])
 
 
 def _merged_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge pages sorted by number: a bit is seen again if it is in one page or
-    seen in two."""
-    number = once = twice = None
-
-    def page() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"page": pa.array([number], pa.int32()), "twice": [twice.tobytes()]})
-
+    """Merge the tasks' bits, sorted by page: a bit is seen again if one task
+    has seen it again or two have seen it."""
+    numbers, merged = [], []
     for batch in batches:
-        for n, o, t in zip(*(column.to_pylist() for column in batch.columns)):
-            o, t = np.frombuffer(o, np.uint8), np.frombuffer(t, np.uint8)
-            if n != number:
-                if number is not None:
-                    yield page()
-                number, once, twice = n, o.copy(), t.copy()
-            else:
-                twice |= t | (once & o)
-                once |= o
-    if number is not None:
-        yield page()
+        for number, *bits in zip(*(column.to_pylist() for column in batch.columns)):
+            once, twice = (np.frombuffer(b, "<u2") for b in bits)
+            if not numbers or numbers[-1] != number:
+                numbers.append(number)
+                merged.append(np.zeros(PAGE_BITS, bool))
+                seen = np.zeros(PAGE_BITS, bool)
+                if len(merged) > 1:
+                    merged[-2] = np.packbits(merged[-2]).tobytes()
+            merged[-1][twice] = True
+            merged[-1][once[seen[once]]] = True
+            seen[once] = True
+    if numbers:
+        merged[-1] = np.packbits(merged[-1]).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(merged, pa.binary())], ["page", "twice"])
 
 
 def repeated_line_filter(docs: DataFrame, min_chars: int = MIN_CHARS) -> np.ndarray:
@@ -110,7 +105,7 @@ def repeated_line_filter(docs: DataFrame, min_chars: int = MIN_CHARS) -> np.ndar
     local = text.mapInArrow(lambda it: _task_filters(it, pages, min_chars), "page int, once binary, twice binary")
     merged = local.repartition("page").sortWithinPartitions("page").mapInArrow(_merged_pages, "page int, twice binary")
     bits = np.zeros((pages, PAGE_BITS // 8), np.uint8)
-    for page, twice in merged.toLocalIterator():
+    for page, twice in merged.collect():
         bits[page] = np.frombuffer(twice, np.uint8)
     return bits.reshape(-1)
 

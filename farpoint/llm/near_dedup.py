@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.tables import join_groups, stored
@@ -36,7 +36,7 @@ _DEVIATIONS = 4.0  # an estimate this far below the limit rules a pair out
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = "struct<shingles: long, set_key: binary, bands: array<long>, signature: binary>"
+_SKETCH = "shingles long, set_key binary, bands array<long>, signature binary"
 
 
 def min_max_values(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -49,54 +49,48 @@ def min_max_values(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return values
 
 
-def _sketches(texts: pa.Array, width: int) -> pa.Array:
-    counts, keys, bands, signatures = [], [], [], []
-    for _, _, data, offsets in text_slices(texts):
-        shingles, at = shingle_sets(data, offsets, width)
-        sizes = np.diff(at)
-        full = sizes > 0
-        key = np.zeros((len(sizes), 2), np.uint64)
-        band = np.zeros((len(sizes), 2 * PERMUTATIONS // BAND_VALUES), np.uint64)
-        signature = np.zeros((len(sizes), 2 * PERMUTATIONS), np.uint8)
-        if full.any():
-            starts = at[:-1][full]
-            # Two sums over the set identify it, whatever the order.
-            key[full, 0] = np.add.reduceat(shingles, starts)
-            key[full, 1] = np.add.reduceat(shingles * (shingles >> np.uint64(31)), starts)
-            values = min_max_values(shingles, starts)
-            by_band = values.reshape(len(starts), -1, BAND_VALUES)
-            band[full] = (by_band * _BAND_MULTIPLIERS).sum(axis=2) + np.arange(band.shape[1], dtype=np.uint64)
-            signature[full] = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
-        counts.append(sizes)
-        keys += map(bytes, key)
-        signatures += map(bytes, signature)
-        bands.append(band)
-    table = np.concatenate(bands or [np.zeros((0, 2 * PERMUTATIONS // BAND_VALUES), np.uint64)])
-    offsets = np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)
-    columns = [
-        pa.array(np.concatenate(counts or [np.zeros(0)]), pa.int64()),
-        pa.array(keys, pa.binary()),
-        pa.ListArray.from_arrays(offsets, pa.array(table.reshape(-1).view(np.int64))),
-        pa.array(signatures, pa.binary()),
+def _sketches(shingles: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+    """Number of shingles, key of the set, band hashes and signature of each set."""
+    sizes = np.diff(at)
+    full = sizes > 0
+    key = np.zeros((len(sizes), 2), np.uint64)
+    bands = np.zeros((len(sizes), 2 * PERMUTATIONS // BAND_VALUES), np.uint64)
+    signature = np.zeros((len(sizes), 2 * PERMUTATIONS), np.uint8)
+    if full.any():
+        starts = at[:-1][full]
+        # Two sums over the set identify it, whatever the order.
+        key[full, 0] = np.add.reduceat(shingles, starts)
+        key[full, 1] = np.add.reduceat(shingles * (shingles >> np.uint64(31)), starts)
+        values = min_max_values(shingles, starts)
+        by_band = values.reshape(len(starts), -1, BAND_VALUES)
+        bands[full] = (by_band * _BAND_MULTIPLIERS).sum(axis=2) + np.arange(bands.shape[1], dtype=np.uint64)
+        signature[full] = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
+    band_offsets = np.arange(0, bands.size + 1, bands.shape[1])
+    return [
+        pa.array(sizes, pa.int64()),
+        pa.array(map(bytes, key), pa.binary()),
+        _lists(bands.reshape(-1), band_offsets),
+        pa.array(map(bytes, signature), pa.binary()),
     ]
-    return pa.StructArray.from_arrays(columns, ["shingles", "set_key", "bands", "signature"])
 
 
-def _shingle_arrays(texts: pa.Array, width: int) -> pa.Array:
-    values, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for _, _, data, offsets in text_slices(texts):
-        shingles, at = shingle_sets(data, offsets, width)
-        values.append(shingles)
-        sizes.append(np.diff(at))
-    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), pa.array(np.concatenate(values).view(np.int64)))
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values.view(np.int64)))
 
 
-def _text_function(function: Callable[[pa.Array, int], pa.Array], width: int, kind: str) -> Callable[[Column], Column]:
-    @F.arrow_udf(kind)
-    def apply(texts: pa.Array) -> pa.Array:
-        return function(texts, width)
+def _of_shingles(docs: DataFrame, width: int, function: Callable[[np.ndarray, np.ndarray], list[pa.Array]], columns: str) -> DataFrame:
+    """doc_id of each document and what ``function`` makes of its shingle set,
+    in small batches whatever the length of the texts."""
+    names = ["doc_id", *(column.split()[0] for column in columns.split(", "))]
 
-    return lambda text: apply(text.cast("binary"))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in text_slices(batch.column(1)):
+                ids = batch.column(0).slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([ids, *function(*shingle_sets(data, offsets, width))], names)
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(apply, f"doc_id long, {columns}")
 
 
 def _least_matches(min_percent: int) -> float:
@@ -228,8 +222,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     result.
     """
     least = _least_matches(min_percent)
-    sketch = _text_function(_sketches, shingle_words, _SKETCH)(F.col("text"))
-    sketches = stored(docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"), "sketches")
+    sketches = stored(_of_shingles(docs, shingle_words, _sketches, _SKETCH), "sketches")
     linkable = (F.col("shingles") > 0) & F.col("doc_id").isNotNull()
 
     # Documents with equal sets are one class, named by the smallest doc_id.
@@ -252,9 +245,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         "band-members",
     )
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
-    shingles = _text_function(_shingle_arrays, shingle_words, "array<long>")(F.col("text"))
     # Joined the same way at every size: at scale neither side can be broadcast.
-    sets = stored(docs.select("doc_id", "text").join(candidates.hint("merge"), "doc_id").select(F.col("doc_id").alias("id"), shingles.alias("shingles")), "shingle-sets")
+    compared = docs.select("doc_id", "text").join(candidates.hint("merge"), "doc_id")
+    sets = _of_shingles(compared, shingle_words, lambda *found: [_lists(*found)], "shingles array<long>")
+    sets = stored(sets.withColumnRenamed("doc_id", "id"), "shingle-sets")
 
     trees = members.select("bucket", "block", "id", "signature")
     links = _linked(_pairs(trees, lambda *group: _tree_pairs(*group, least)), sets, min_percent)
