@@ -11,7 +11,7 @@ from farpoint.operators import grid
 from farpoint.operators import kcenter as kc
 from farpoint.operators import neighbors as nb
 from farpoint.plans.outlier_jobs import load_points
-from farpoint.session import work_path
+from farpoint.session import run_path
 from farpoint.sources.readings import xy_only
 from farpoint.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def novelty_by_training_radius(
     centres = kc.kcenter(train, k, groups)
     radius = kc.clustering_radius(train, centres).first()["radius"]
     model = centres.withColumn("radius", F.lit(radius).cast("double"))
-    path = model_path or work_path(spark, "novelty_model")
+    path = model_path or run_path(spark, "novelty_model")
     model.write.mode("overwrite").parquet(path)
     return score_novelty(test, spark.read.parquet(path))
 

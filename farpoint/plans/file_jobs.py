@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from farpoint.operators import compare, grid
 from farpoint.operators import kcenter as kc
 from farpoint.operators import neighbors as nb
 from farpoint.plans.cluster_jobs import auto_radius
-from farpoint.session import store_path, work_path
+from farpoint.session import run_path, store_path
 from farpoint.sources import text
 from farpoint.sources.tables import read_table, spread
 
@@ -31,7 +32,7 @@ def read_points(spark: SparkSession, tables_dir: str, report_path: str | None =
     """Point sets of the fully valid files (``path, id, x, y``); each failed
     file and its first invalid line is written under ``report_path``."""
     lines = _lines(spark, tables_dir)
-    path = report_path or work_path(spark, "read_points_failed")
+    path = report_path or run_path(spark, "read_points_failed")
     text.failed_files(lines).write.mode("overwrite").parquet(path)
     return text.read_points(lines)
 
@@ -144,9 +145,13 @@ def land_point_files(lines: DataFrame, files: DataFrame, store: str) -> str:
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame | None:
+    """The committed files, or None before the first batch; any other failure
+    to read them is raised, as files would otherwise land twice."""
     try:
         return spark.read.parquet(f"{store}/landed_files")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -155,7 +160,9 @@ def landed_points(spark: SparkSession, store: str) -> DataFrame:
     done = _committed(spark, store)
     if done is None:
         return spark.createDataFrame([], "path string, line_no bigint, dataset string, x double, y double")
-    pts = spark.read.parquet(f"{store}/points")
+    # The folder names hold the dataset; without a schema "007" would turn into 7.
+    schema = "path string, line_no bigint, x double, y double, batch_id string, dataset string"
+    pts = spark.read.schema(schema).parquet(f"{store}/points")
     return pts.join(done, on=["path", "batch_id"], how="left_semi").select("path", "line_no", "dataset", "x", "y")
 
 
@@ -204,7 +211,7 @@ def outlier_report_from_text(
     of each rejected file, are written under ``listing_path``."""
     points, status, failed = _file_points(spark, tables_dir)
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    path = listing_path or work_path(spark, "outlier_report_from_text")
+    path = listing_path or run_path(spark, "outlier_report_from_text")
     by = ["path"]
     # The exact outliers feed both the listing and the totals.
     coords = nb.weighted_coords(points, by).persist(StorageLevel.MEMORY_AND_DISK)
@@ -248,7 +255,7 @@ def kcenter_outlier_report_from_text(
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     by = ["path"]
     centres = kc.kcenter(points, k, groups, by)
-    path = centres_path or work_path(spark, "kcenter_outlier_report_from_text")
+    path = centres_path or run_path(spark, "kcenter_outlier_report_from_text")
     centres.write.mode("overwrite").parquet(path)
     per_file = auto_radius(points, m, k, groups, by=by, centres=spark.read.parquet(path))
     ok = F.col("status") == "ok"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators import compare, grid
 from farpoint.operators import neighbors as nb
-from farpoint.session import work_path
+from farpoint.session import run_path
 from farpoint.sources.readings import (
     clean_points,
     embedding_points,
@@ -38,7 +38,7 @@ def prepare_points(spark: SparkSession, tables_dir: str, output_path: str | None
     from the written copy instead of recomputing it.
     """
     readings = read_table(spark, tables_dir, "readings")
-    path = output_path or work_path(spark, "clean_points")
+    path = output_path or run_path(spark, "clean_points")
     clean_points(readings).write.mode("overwrite").parquet(f"{path}/points")
     exclusion_counts(readings).write.mode("overwrite").parquet(f"{path}/excluded")
     return spark.read.parquet(f"{path}/points")
@@ -83,7 +83,7 @@ def point_outlier_labels(
     labels = grid.point_labels(xy_only(load_points(spark, tables_dir)), d, m).select(
         "id", "i", "j", "n3", "n7", "label"
     )
-    path = output_path or work_path(spark, "point_outlier_labels")
+    path = output_path or run_path(spark, "point_outlier_labels")
     labels.write.mode("overwrite").partitionBy("label").parquet(path)
     return spark.read.parquet(path).select("id", "i", "j", "n3", "n7", "label")
 
@@ -128,7 +128,7 @@ def compare_outliers(
     ``listing_path`` (by default in the shared checkpoint area).
     """
     points = load_points(spark, tables_dir)
-    path = listing_path or work_path(spark, "compare_outliers")
+    path = listing_path or run_path(spark, "compare_outliers")
     nb.top_outliers(points, d, m, top).write.mode("overwrite").parquet(f"{path}/top_outliers")
     grid.smallest_cells(points, d, top).write.mode("overwrite").parquet(f"{path}/smallest_cells")
     return compare.outlier_totals(points, d, m)

@@ -8,6 +8,7 @@ survives the loss of an executor.
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Streams remember every id they have seen, which can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -58,6 +61,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "farpoint", *parts])
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A folder of its own for the output of one run of job ``name``, so that
+    runs on other input or with other parameters leave it alone."""
+    return work_path(spark, name, uuid4().hex)
+
+
 def store_path(spark: SparkSession, name: str, source: str) -> str:
     """A stored-table folder for job ``name`` fed from input ``source``:
     distinct inputs never share a stored table."""

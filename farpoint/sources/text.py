@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Decimal literal: optional sign, digits with an optional point (or a
 # point followed by digits), optional exponent.  ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # NaN and infinity spellings, in any case and optionally signed.
 NOT_FINITE_WORDS = [sign + word for sign in ("", "+", "-") for word in ("nan", "inf", "infinity")]
 # ASCII white space only; other characters are text.

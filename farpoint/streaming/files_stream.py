@@ -48,7 +48,8 @@ def stream_point_files(
 
     query = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    points = spark.read.option("basePath", f"{output}/points").parquet(f"{output}/points/batch=*")
+    schema = "path string, line_no bigint, x double, y double, batch bigint, dataset string"
+    points = spark.read.schema(schema).option("basePath", f"{output}/points").parquet(f"{output}/points/batch=*")
     quarantine = spark.read.parquet(f"{output}/quarantine/batch=*")
     return (
         points.select("path", "line_no", "dataset", "x", "y"),

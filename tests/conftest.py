@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and the sample tables.
-
-The folder holding the sample scales (sf0.001, sf0.01, sf0.1) comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -14,11 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-")
@@ -37,53 +27,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-TABLES = [
-    "readings", "point_lines", "point_files", "point_labels", "point_changes", "sites", "run_params",
-    "events", "embeddings", "lineitem",
-]
-
-
-def duckdb_rows(sql: str, folder: str) -> list[tuple]:
-    """Run SQL in DuckDB with every input table registered as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return v
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, float(v)) for v in row)
-
-
-def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> None:
-    """Equal multisets of rows; doubles compared with relative tolerance."""
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
-    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
-    for a, b in zip(g, w):
-        assert len(a) == len(b), (a, b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (a, b)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-12), (a, b)
-            else:
-                assert x == y, (a, b)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from farpoint.operators import compare, grid, kcenter as kc, neighbors as nb
 from farpoint.plans import cluster_jobs, misc_jobs, outlier_jobs, run_jobs
 from farpoint.sources.readings import xy_only

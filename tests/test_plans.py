@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from sample_tables import data_dir
 from farpoint.plans import cluster_jobs, outlier_jobs
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from sample_tables import data_dir
 from farpoint.plans import change_jobs, file_jobs
 from farpoint.sources import store
 
