@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 # Cell indexes beyond this magnitude are rejected: adding a block offset
 # to a saturated floor() would overflow a 64-bit integer.
-MAX_CELL_INDEX = float(2**40)
+MAX_CELL_INDEX = float(2**62)
+# Up to here a quotient still tells neighbouring cells apart; buckets of a
+# range join all end here, and coordinates beyond share the last one.
+LAST_BUCKET = float(2**50)
 
 
 def as_col(value) -> Column:
@@ -49,7 +52,7 @@ def cell_side(d) -> Column:
 def floor_index(value: Column, side: Column) -> Column:
     """floor(value / side) as BIGINT, rounding toward minus infinity.
 
-    Non-finite quotients and indexes past ±2^40 raise instead of silently
+    Non-finite quotients and indexes past ±2^62 raise instead of silently
     saturating; the check sits in the same expression so no optimisation
     can separate it from the index.
     """
@@ -68,6 +71,17 @@ def floor_index(value: Column, side: Column) -> Column:
     )
 
 
+def in_buckets(value: Column, side: Column) -> Column:
+    """Whether a coordinate has a bucket that it shares with near ones only."""
+    return F.abs(value / side) < F.lit(LAST_BUCKET)
+
+
+def bucket_index(value: Column, side: Column) -> Column:
+    """``floor_index`` for buckets whose pairs are measured afterwards: any
+    finite coordinate has one, and near coordinates are at most one apart."""
+    return F.floor(F.greatest(F.least(value / side, F.lit(LAST_BUCKET)), F.lit(-LAST_BUCKET)))
+
+
 def distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance sqrt(dx*dx + dy*dy) in double, the form every
     count compares against D (comparing squares can differ at the edge)."""

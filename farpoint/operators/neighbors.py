@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from farpoint.functions.geometry import (
     as_col,
     block_offsets,
+    bucket_index,
     cell_side,
     check_distance,
     check_threshold,
     distance,
     floor_index,
+    in_buckets,
     normalize_zero,
 )
 from farpoint.functions.joins import key_join
@@ -59,7 +61,7 @@ def weighted_coords(points: DataFrame, by: Sequence[str] = (), weight: str | Non
 
 def _buckets(df: DataFrame, d, by: Sequence[str]) -> DataFrame:
     side = as_col(d) * F.lit(BUCKET_SLACK)
-    return df.withColumn("bx", floor_index(F.col("x"), side)).withColumn("bj", floor_index(F.col("y"), side))
+    return df.withColumn("bx", bucket_index(F.col("x"), side)).withColumn("bj", bucket_index(F.col("y"), side))
 
 
 def _pairs(left: DataFrame, right: DataFrame, d, by: Sequence[str], left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
@@ -159,16 +161,19 @@ def outlier_candidates(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataF
 
     A coordinate whose 3×3 block of pruning cells (side 0.99·Λ) holds more
     than M points has more than M points within D and is dropped.
+    Coordinates too far out for cells of their own stay.
     """
     side = cell_side(d) * F.lit(PRUNE_SLACK)
-    cells = coords.withColumn("ci", floor_index(F.col("x"), side)).withColumn("cj", floor_index(F.col("y"), side))
+    in_cells = in_buckets(F.col("x"), side) & in_buckets(F.col("y"), side)
+    cells = coords.where(in_cells).withColumn("ci", floor_index(F.col("x"), side)).withColumn("cj", floor_index(F.col("y"), side))
     sizes = cells.groupBy(*by, F.col("ci").alias("i"), F.col("cj").alias("j")).agg(F.sum("w").alias("size"))
     sparse = (
         block_sums(sizes, by, radius=1, inner=1)
         .where(F.col("n_inner") <= as_col(m))
         .select(*by, F.col("i").alias("ci"), F.col("j").alias("cj"))
     )
-    return key_join(cells, sparse, [*by, "ci", "cj"], how="left_semi", null_safe=by).drop("ci", "cj")
+    kept = key_join(cells, sparse, [*by, "ci", "cj"], how="left_semi", null_safe=by).drop("ci", "cj")
+    return kept.unionByName(coords.where(~in_cells))
 
 
 def outlier_coords(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.joins import key_join
@@ -248,13 +250,17 @@ def uncovered_points(spark: SparkSession, tables_dir: str, r: float = 10.0) -> D
 def nearest_site_distance_quantiles(
     spark: SparkSession, tables_dir: str, probabilities: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)
 ) -> DataFrame:
-    """Approximate quantiles of the nearest-site distance.
+    """Approximate quantiles of the nearest-site distance, within 0.5% of the value.
 
-    ``percentile_approx`` keeps a mergeable sketch per task; with accuracy
-    10⁵ its rank error is at most N/10⁵, well inside 1% of the value for
-    these distances.
+    Distances are counted in buckets whose limits grow by 1%, with 0 apart,
+    so the bound holds for any spread of distances and only the counts are
+    sorted.
     """
-    near = nearest_sites(spark, tables_dir)
-    qs = near.agg(F.percentile_approx("dist", list(probabilities), 100000).alias("q"))
-    rows = [F.struct(F.lit(float(p)).alias("p"), F.col("q")[i].alias("dist_q")) for i, p in enumerate(probabilities)]
-    return qs.select(F.explode(F.array(*rows)).alias("r")).select("r.p", "r.dist_q")
+    growth = math.log(1.01)
+    bucket = F.when(F.col("dist") > 0, F.floor(F.log("dist") / growth))
+    counts = nearest_sites(spark, tables_dir).groupBy(bucket.alias("bucket")).count()
+    up_to = F.sum("count").over(Window.orderBy("bucket"))
+    ranked = counts.select("bucket", up_to.alias("rank"), F.sum("count").over(Window.partitionBy()).alias("n"))
+    asked = ranked.withColumn("p", F.explode(F.array(*(F.lit(float(p)) for p in probabilities))))
+    first = asked.where(F.col("rank") >= F.col("p") * F.col("n")).groupBy("p").agg(F.min_by("bucket", "rank").alias("bucket"))
+    return first.select("p", F.coalesce(F.exp((F.col("bucket") + 0.5) * growth), F.lit(0.0)).alias("dist_q"))

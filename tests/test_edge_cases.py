@@ -100,3 +100,11 @@ def test_as_points_casts_and_drops_bad_rows(spark):
     assert point_count(as_points(raw, "k", "a", "b")).first().n_points == 2
     with pytest.raises(Exception):
         as_points(raw, "k", "a", "b", strict=True).collect()
+
+
+def test_distant_points_do_not_fail_exact_counts(spark):
+    xs = [0.0, 0.1, 0.2, 1e300, 1e300, -1e300, 1e17, 1e17 + 64]
+    pts = spark.createDataFrame([(k, x, 0.0) for k, x in enumerate(xs)], "id bigint, x double, y double")
+    want = {k: sum(abs(x - other) <= 0.5 for other in xs) for k, x in enumerate(xs)}
+    assert {r.id: r.n_neighbors for r in nb.neighbor_counts(pts, 0.5).collect()} == want
+    assert {r.id for r in nb.exact_outliers(pts, 0.5, 1).collect()} == {k for k, n in want.items() if n <= 1}
