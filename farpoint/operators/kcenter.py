@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 from farpoint.functions.geometry import distance
 from farpoint.functions.joins import key_join
 
-# Without keys, up to this many centres travel inside the expression as a
-# literal; more are broadcast as a one-row table.
-LITERAL_CENTRES = 1000
 
 def _check_k(k: int, name: str = "k") -> None:
     if k is None or int(k) != k or int(k) < 1:
@@ -70,16 +67,14 @@ def centre_arrays(centres: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _with_centres(points: DataFrame, arrays: DataFrame, by: Sequence[str], small: bool) -> DataFrame:
     """Attach each key's centre array to its points.  Without keys the
     array is a single row of at most k centres, read once and inlined as
-    a literal (broadcast when it is long);
+    a literal;
     with ``small`` the number of keys is bounded by a parameter and it is
     broadcast too; otherwise adaptive execution picks the join from the
     measured size."""
     if not by:
         row = arrays.first()
         centres = row["c"] if row is not None and row["c"] is not None else []
-        if len(centres) <= LITERAL_CENTRES:
-            return points.withColumn("c", _literal_centres(centres))
-        return points.crossJoin(F.broadcast(arrays))
+        return points.withColumn("c", _literal_centres(centres))
     right = F.broadcast(arrays) if small else arrays
     return key_join(points, right, by, null_safe=by)
 
@@ -155,10 +150,37 @@ def farthest_first(
         step = _materialize(chosen, small)
         if step.isEmpty():
             break
-        centres = _materialize(centres.unionByName(step), small)
+        centres = centres.unionByName(step)
     return centres
 
 
+def extend_centres(points: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` centres added to existing ones by farthest-first traversal:
+    ``pick, id, x, y, dist, radius_after``.
+
+    ``points`` (id, x, y, dist) carry their distance to the nearest existing
+    centre, null where there is none; then the smallest id comes first.
+    ``radius_after`` is the largest distance left once the centre is added.
+    """
+    _check_k(k)
+    rows: list[tuple] = []
+    left = F.col("dist")
+    order = F.struct(F.coalesce("d", F.lit(float("inf"))), -F.col("id"))
+    for pick in range(int(k) + 1):
+        farthest = points.select("id", "x", "y", left.alias("d")).agg(F.max_by(F.struct("id", "x", "y", "d"), order)).first()[0]
+        if farthest is None:
+            break
+        if rows:
+            rows[-1] = (*rows[-1][:5], farthest["d"])
+        if pick == int(k) or farthest["d"] == 0:
+            break
+        rows.append((pick, farthest["id"], farthest["x"], farthest["y"], farthest["d"], None))
+        # least() skips nulls: without an existing centre the new one counts.
+        to_new = distance(F.col("x"), F.col("y"), F.lit(farthest["x"]), F.lit(farthest["y"]))
+        left = F.least(left, to_new)
+    return points.sparkSession.createDataFrame(rows, "pick int, id bigint, x double, y double, dist double, radius_after double")
+
+
 def _farthest(near: DataFrame, by: Sequence[str], pick: int, k_col: str | None) -> DataFrame:
     """Per key the point farthest from its nearest centre (ties: smallest
     id), as the centre numbered ``pick``; keys whose points all sit on

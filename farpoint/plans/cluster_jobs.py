@@ -12,6 +12,8 @@ from farpoint.functions.joins import key_join
 from farpoint.operators import grid
 from farpoint.operators import kcenter as kc
 from farpoint.operators import neighbors as nb
+from farpoint.operators.density import density_clusters as clusters_of
+from farpoint.operators.nearest import nearest_site
 from farpoint.plans.outlier_jobs import load_points
 from farpoint.session import run_path
 from farpoint.sources.readings import xy_only
@@ -165,30 +167,10 @@ def score_novelty(points: DataFrame, model: DataFrame) -> DataFrame:
 
 # Fixed service sites -------------------------------------------------------
 
-def _sites_as_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sites as centres; all share pick 0, so distance ties go to the
-    smallest site_id."""
-    sites = read_table(spark, tables_dir, "sites").select("site_id", "x", "y")
-    return sites.select(F.lit(0).cast("int").alias("pick"), F.col("site_id").alias("id"), "x", "y")
-
-
-def _check_site_count(centres: DataFrame, limit: int = 100_000) -> None:
-    n = centres.count()
-    if n > limit:
-        raise ValueError(f"{n} sites exceed the {limit} that are broadcast to every task")
-
-
 def nearest_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clean point with its nearest site: ``id, x, y, site_id, dist``.
-
-    The site table does not grow with the readings; its size is checked
-    before it is broadcast as one array, so the points are never
-    shuffled."""
-    centres = _sites_as_centres(spark, tables_dir)
-    _check_site_count(centres)
-    points = xy_only(load_points(spark, tables_dir))
-    near = kc.nearest_centre(points, centres)
-    return near.select("id", "x", "y", F.col("center_id").alias("site_id"), "dist")
+    """Each clean point with its nearest site: ``id, x, y, site_id, dist``;
+    ties go to the smallest site_id."""
+    return nearest_site(xy_only(load_points(spark, tables_dir)), read_table(spark, tables_dir, "sites"))
 
 
 def nearest_center(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,6 +223,28 @@ def outliers_by_site(spark: SparkSession, tables_dir: str, d: float = 0.5, m: in
     )
 
 
+def propose_sites(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int = 5, k: int = 8) -> DataFrame:
+    """Where to open up to ``k`` further sites: ``pick, id, x, y, dist, radius_after``.
+
+    Each proposal is the point farthest from all sites, existing or proposed
+    before; points with at most ``m`` points within ``d`` are strays and never
+    proposed.  ``dist`` is how far the point was from a site, ``radius_after``
+    how far the worst served point is once the site is added.
+    """
+    served = nearest_sites(spark, tables_dir)
+    strays = nb.exact_outliers(served.select("id", "x", "y"), d, m).select("id")
+    path = run_path(spark, "propose_sites")
+    served.join(strays, "id", "left_anti").write.parquet(path)
+    candidates = spark.read.parquet(path)
+    return kc.extend_centres(candidates.select("id", "x", "y", "dist"), k)
+
+
+def density_clusters(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int = 5) -> DataFrame:
+    """Clusters of the clean points that are no outliers, chained by steps of
+    at most ``d``: ``id, cluster_id`` (null for outliers)."""
+    return clusters_of(xy_only(load_points(spark, tables_dir)), d, m)
+
+
 def uncovered_points(spark: SparkSession, tables_dir: str, r: float = 10.0) -> DataFrame:
     return nearest_sites(spark, tables_dir).where(F.col("dist") > F.lit(float(r))).select(
         "id", "x", "y", "site_id", "dist"

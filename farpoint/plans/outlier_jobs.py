@@ -7,7 +7,7 @@ to the values the jobs are normally run with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators import compare, grid
@@ -127,11 +127,17 @@ def compare_outliers(
     exact outliers and the ``top`` smallest cells, are written under
     ``listing_path`` (by default in the shared checkpoint area).
     """
-    points = load_points(spark, tables_dir)
     path = listing_path or run_path(spark, "compare_outliers")
-    nb.top_outliers(points, d, m, top).write.mode("overwrite").parquet(f"{path}/top_outliers")
+    # The clean points and the exact outliers are computed once and stored.
+    xy_only(load_points(spark, tables_dir)).write.mode("overwrite").parquet(f"{path}/points")
+    points = spark.read.parquet(f"{path}/points")
+    coords = nb.weighted_coords(points)
+    nb.outlier_coords(coords, d, m).write.mode("overwrite").parquet(f"{path}/outlier_coordinates")
+    found = spark.read.parquet(f"{path}/outlier_coordinates")
+    ranked = nb.rank_outliers(nb.attach_to_points(points, found, [], ["n_neighbors"]), top)
+    ranked.select("rank", "id", "x", "y", "n_neighbors").write.mode("overwrite").parquet(f"{path}/top_outliers")
     grid.smallest_cells(points, d, top).write.mode("overwrite").parquet(f"{path}/smallest_cells")
-    return compare.outlier_totals(points, d, m)
+    return compare.outlier_totals(points, d, m, coords=coords, found=found)
 
 
 def duplicate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +200,35 @@ def outliers_by_source(spark: SparkSession, tables_dir: str, d: float = 0.5, m:
     return out.withColumn("share", ((F.col("n_sure") + F.col("n_uncertain")) / F.col("n_points")).cast("double"))
 
 
+def outlier_episodes(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int = 5) -> DataFrame:
+    """Unbroken runs of outliers in each device's points, in order of time:
+    ``source_id, first_id, started_at, ended_at, n_points``.
+
+    Long episodes point to a lasting fault, short ones to a stray fix.  The
+    outlying points of one episode have the same number of normal points
+    before them.  These are counted by day first, so that no task has to sort
+    all points of a busy device.
+    """
+    points = load_points(spark, tables_dir).select("id", "x", "y", "source_id", "observed_at", F.to_date("observed_at").alias("day"))
+    outliers = nb.exact_outliers(points, d, m).select("id", F.lit(1).alias("outlier"))
+    flagged = points.join(outliers, "id", "left")
+    normal = F.count(F.when(F.col("outlier").isNull(), 1))
+    earlier_days = Window.partitionBy("source_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = flagged.groupBy("source_id", "day").agg(normal.alias("n")).select(
+        "source_id", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("before_day")
+    )
+    in_day = Window.partitionBy("source_id", "day").orderBy("observed_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        flagged.withColumn("in_day", normal.over(in_day)).where("outlier = 1")
+        .join(days, ["source_id", "day"]).withColumn("run", F.col("before_day") + F.col("in_day"))
+    )
+    moment = F.struct("observed_at", "id")
+    return runs.groupBy("source_id", "run").agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.count(F.lit(1)).alias("n_points")).select(
+        "source_id", F.col("first.id").alias("first_id"), F.col("first.observed_at").alias("started_at"),
+        F.col("last.observed_at").alias("ended_at"), "n_points",
+    )
+
+
 def top_outliers_by_fleet(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int = 5, top: int = 5) -> DataFrame:
     pts = load_points(spark, tables_dir).select("fleet", "id", "x", "y")
     ranked = nb.rank_outliers(nb.exact_outliers(pts, d, m, by=["fleet"]), top, by=["fleet"])

@@ -7,6 +7,7 @@ survives the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from uuid import uuid4
 
@@ -69,8 +70,14 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 def store_path(spark: SparkSession, name: str, source: str) -> str:
     """A stored-table folder for job ``name`` fed from input ``source``:
-    distinct inputs never share a stored table."""
-    import hashlib
+    distinct inputs never share a stored table, and later sessions find it again.
 
+    It lies in the folder that ``spark.farpoint.store.dir`` names, else in the
+    one of ``spark.checkpoint.dir`` itself: the folder that Spark makes in
+    there has another name in each session.
+    """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, name, digest)
+    base = spark.conf.get("spark.farpoint.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return work_path(spark, name, digest)
+    return "/".join([base.rstrip("/"), "farpoint", name, digest])

@@ -9,14 +9,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and column selections
     applied later reach the Parquet scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than
-    the cluster has (a file written as one large row group), so costly
-    per-row work such as parsing runs in parallel.  A no-op for inputs
-    already split into enough tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
