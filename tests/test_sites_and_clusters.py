@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -13,7 +14,7 @@ from farpoint.operators.nearest import nearest_site
 
 def _dist(a, b):
     dx, dy = a[1] - b[1], a[2] - b[2]
-    return (dx * dx + dy * dy) ** 0.5
+    return math.sqrt(dx * dx + dy * dy)
 
 
 def _towns(seed, n, far=()):
