@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.tables import join_groups, stored
@@ -32,6 +32,8 @@ PERMUTATIONS = 72
 BAND_VALUES = 6  # two documents at the limit miss all 24 bands once in 80,000 times
 BLOCK_ROWS = 1024  # documents of a band compared with each other in one go
 BLOCK_SHINGLES = 1 << 21  # and how many shingles they may have
+TILE_BLOCKS = 32  # blocks on each side whose signatures are compared in one go, at most
+PAIRS_AT_ONCE = 1 << 17  # signatures compared in one step; keeps the work arrays in cache
 _DEVIATIONS = 4.0  # an estimate this far below the limit rules a pair out
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,6 +142,45 @@ def _tree_pairs(bucket: int, columns: tuple[np.ndarray, ...], least: float) -> I
         best[new] = -1
 
 
+def _passing(members: np.ndarray, probes: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a probe and a member whose signatures agree in at least ``least``
+    values, as row numbers, for a few probes at a time."""
+    columns = np.ascontiguousarray(members.T)
+    step = max(1, PAIRS_AT_ONCE // len(members))
+    for start in range(0, len(probes), step):
+        some = probes[start : start + step]
+        matches = np.zeros((len(some), len(members)), np.uint8)
+        for k, column in enumerate(columns):
+            matches += some[:, k, None] == column
+        probe, member = np.nonzero(matches >= least)
+        yield probe + start, member
+
+
+def _doubtful_rows(bucket: int, columns: tuple[np.ndarray, ...], least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of a tile whose signature is close to one of another group on the
+    other side: the pair of blocks that meet there, id, group and side of each."""
+    ids, signatures, parts, probes, bands, blocks = columns
+    bands, members, probes = np.stack(bands), np.flatnonzero(~probes), np.flatnonzero(probes)
+    if not len(members) or not len(probes):
+        return
+    member_blocks, of_member = np.unique(blocks[members], return_inverse=True)
+    probe_blocks, of_probe = np.unique(blocks[probes], return_inverse=True)
+    member_meets = np.zeros((len(members), len(probe_blocks)), bool)
+    probe_meets = np.zeros((len(probes), len(member_blocks)), bool)
+    for probe, member in _passing(signatures[members], signatures[probes], least):
+        apart = parts[probes[probe]] != parts[members[member]]
+        probe, member = probe[apart], member[apart]
+        shared = bands[probes[probe]] == bands[members[member]]
+        first = bands[probes[probe], shared.argmax(axis=1)] == bucket
+        probe, member = probe[first], member[first]
+        member_meets[member, of_probe[probe]] = True
+        probe_meets[probe, of_member[member]] = True
+    row, block = np.nonzero(member_meets)
+    yield member_blocks[of_member[row]] << 31 | probe_blocks[block], ids[members[row]], parts[members[row]], np.zeros(len(row), bool)
+    row, block = np.nonzero(probe_meets)
+    yield member_blocks[block] << 31 | probe_blocks[of_probe[row]], ids[probes[row]], parts[probes[row]], np.ones(len(row), bool)
+
+
 def _cross_links(bucket: int, columns: tuple[np.ndarray, ...], least: float, min_percent: int) -> Iterator[tuple[int, int]]:
     """Links between documents of different groups, enough to join all groups
     that are linked.  A pair that shares several bands is compared in the first."""
@@ -175,6 +216,21 @@ def _pairs(rows: DataFrame, find: Callable[[int, tuple[np.ndarray, ...]], Iterat
     return blocks.mapInArrow(search, "a long, b long").distinct()
 
 
+def _in_doubt(tiles: DataFrame, least: float) -> DataFrame:
+    """The rows of ``tiles`` whose whole sets must be compared, once for each
+    pair of blocks where they have a counterpart."""
+    names = ["bucket", "block", "id", "part", "probe"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, columns in _groups(batches):
+            for found in _doubtful_rows(bucket, columns, least):
+                buckets = np.full(len(found[0]), bucket, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in (buckets, *found)], names)
+
+    tiles = tiles.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return tiles.mapInArrow(search, "bucket long, block long, id long, part long, probe boolean")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The ``pairs`` whose whole shingle sets are similar enough."""
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
@@ -206,6 +262,37 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _blocks(rows: str, shingles: str) -> Column:
+    """Number of blocks for so many rows with so many shingles."""
+    return F.ceil(F.greatest(F.col(rows) / BLOCK_ROWS, F.col(shingles) / BLOCK_SHINGLES)).cast("long")
+
+
+def _block(blocks: str) -> Column:
+    """Block of a row, at random."""
+    return F.pmod(F.xxhash64("id", "bucket"), blocks)
+
+
+def _crossing_tiles(rows: DataFrame) -> DataFrame:
+    """Every member of a bucket with every probe, in tiles of bounded size.
+
+    ``rows`` has the number of blocks of members and of probes of its bucket.
+    A tile holds several blocks of each side, more in larger buckets, so that
+    rows are not copied once for each block.
+    """
+
+    def tiles(blocks: str) -> Column:
+        return F.ceil(F.greatest(F.sqrt(blocks), F.col(blocks) / TILE_BLOCKS)).cast("long")
+
+    def side(own: str, other: str, probe: bool) -> DataFrame:
+        placed = rows.where("part != main") if probe else rows
+        placed = placed.withColumn("own_block", _block(own)).withColumn("across", F.explode(F.sequence(F.lit(0).cast("long"), tiles(other) - 1)))
+        tile = F.floor(F.col("own_block") * tiles(own) / F.col(own))
+        block = F.col("across") * tiles(own) + tile if probe else tile * tiles(other) + F.col("across")
+        return placed.select("bucket", block.alias("block"), "id", "part", F.lit(probe).alias("probe"), "own_block")
+
+    return side("blocks", "probe_blocks", False).unionByName(side("probe_blocks", "blocks", True))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are linked by similarity.
 
@@ -233,15 +320,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         "classes",
     )
     buckets = classes.select("id", "shingles", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("shingles")).where("size > 1")
-    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("total")).where("size > 1")
     members = stored(
-        buckets.drop("shingles")
-        .join(shared, "bucket")
+        buckets.join(shared, "bucket")
         .join(classes.select("id", "signature"), "id")
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int"))
-        .drop("size", "shingles"),
+        .withColumn("blocks", _blocks("size", "total"))
+        .withColumn("block", _block("blocks"))
+        .drop("size", "total"),
         "band-members",
     )
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
@@ -254,20 +339,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     links = _linked(_pairs(trees, lambda *group: _tree_pairs(*group, least)), sets, min_percent)
     roots = connected(links)
 
-    # Where a band's documents are still apart, its smaller groups are held against all of it.
-    parted = members.join(roots, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
-    groups = parted.groupBy("bucket", "part").count()
-    main = F.max_by("part", F.struct("count", "part")).alias("main")
-    apart = groups.groupBy("bucket").agg(main, F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_rows = stored(parted.join(apart, "bucket"), "open-bands")
-    probes = open_rows.where("part != main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["bucket", "block", "id", "signature", "part", "probe", "bands", "shingles"]
+    # Where a band's documents are still apart, its smaller groups are held against
+    # all of it: first by signature, then by whole sets where that leaves a doubt.
+    parted = members.drop("block", "signature").join(roots, "id", "left").withColumn("part", F.coalesce("root", "id")).drop("root")
+    groups = parted.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("shingles"))
+    largest = F.max(F.struct("size", "part", "shingles")).alias("largest")
+    apart = groups.groupBy("bucket").agg(largest, F.count(F.lit(1)).alias("parts"), F.sum("size").alias("size"), F.sum("shingles").alias("total"))
+    others = [(F.col("size") - F.col("largest.size")).alias("size"), (F.col("total") - F.col("largest.shingles")).alias("total")]
+    apart = apart.where("parts > 1").select("bucket", F.col("largest.part").alias("main"), *others)
+    open_rows = stored(parted.join(apart.select("bucket", "main", _blocks("size", "total").alias("probe_blocks")), "bucket"), "open-bands")
+    tiles = _crossing_tiles(open_rows).join(classes.select("id", "signature", "bands"), "id")
+    doubtful = stored(_in_doubt(tiles.select("bucket", "block", "id", "signature", "part", "probe", "bands", "own_block"), least), "doubtful-rows")
     crossing = (
-        open_rows.withColumn("probe", F.lit(False))
-        .unionByName(probes.withColumn("probe", F.lit(True)))
-        .join(classes.select("id", "bands"), "id")
+        doubtful.join(classes.select("id", "signature", "bands"), "id")
         .join(sets, "id")
-        .select(columns)
+        .select("bucket", "block", "id", "signature", "part", "probe", "bands", "shingles")
     )
     more = _pairs(crossing, lambda *group: _cross_links(*group, least, min_percent))
     roots = connected(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).unionByName(more))

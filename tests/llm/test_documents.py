@@ -123,6 +123,26 @@ def test_near_duplicates(docs, monkeypatch, block_rows):
     assert len({root for _, root in components().values()}) < len(got) - 20
 
 
+def test_sets_are_compared_in_small_blocks(spark, monkeypatch):
+    # Made-up template: documents share a long passage and are about 60% alike,
+    # a few pairs are near copies.
+    shared = words(150, 5)
+    rows = [(k, f"{shared} {words(50, 100 + k // 2 if k < 12 else 100 + k)} end{k}") for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    find, seen = near_dedup._cross_links, spark.sparkContext.accumulator(0)
+
+    def counted(bucket, columns, *limits):
+        seen.add(len(columns[0]))
+        assert (columns[3]).sum() <= 40 and (~columns[3]).sum() <= 40
+        return find(bucket, columns, *limits)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(near_dedup, "_cross_links", counted)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {k: k - k % 2 if k < 12 else k for k in range(240)}
+    assert seen.value < 240  # few pairs need their whole sets
+
+
 def test_connected_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in near_dedup.connected(edges).collect()} == {(k, 1) for k in range(2, 61)}
