@@ -29,8 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep one document of each group that shares at least 80% of its shingles."""
+    dropped = near_dedup.near_duplicates(docs, min_percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

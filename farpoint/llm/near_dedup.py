@@ -29,7 +29,7 @@ from farpoint.llm.words import shingle_sets, text_slices
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85  # Jaccard similarity that links two documents
 PERMUTATIONS = 72
-BAND_VALUES = 6  # two documents at the limit miss all 24 bands once in 80,000 times
+MISSED = 1 / 60_000  # chance at most that two documents at the limit share no band
 BLOCK_ROWS = 1024  # documents of a band compared with each other in one go
 BLOCK_SHINGLES = 1 << 21  # and how many shingles they may have
 TILE_BLOCKS = 32  # blocks on each side whose signatures are compared in one go, at most
@@ -37,7 +37,7 @@ PAIRS_AT_ONCE = 1 << 17  # signatures compared in one step; keeps the work array
 _DEVIATIONS = 4.0  # an estimate this far below the limit rules a pair out
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, 2 * PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "shingles long, set_key binary, bands array<long>, signature binary"
 
 
@@ -51,12 +51,19 @@ def min_max_values(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return values
 
 
-def _sketches(shingles: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+def band_values(min_percent: int) -> int:
+    """Signature values per band: as many as still find pairs at the limit, since
+    wider bands have fewer candidates."""
+    share, n = min_percent / 100, 2 * PERMUTATIONS
+    return max((k for k in range(1, n + 1) if (1 - share**k) ** (n // k) <= MISSED), default=1)
+
+
+def _sketches(shingles: np.ndarray, at: np.ndarray, band: int) -> list[pa.Array]:
     """Number of shingles, key of the set, band hashes and signature of each set."""
     sizes = np.diff(at)
     full = sizes > 0
     key = np.zeros((len(sizes), 2), np.uint64)
-    bands = np.zeros((len(sizes), 2 * PERMUTATIONS // BAND_VALUES), np.uint64)
+    bands = np.zeros((len(sizes), 2 * PERMUTATIONS // band), np.uint64)
     signature = np.zeros((len(sizes), 2 * PERMUTATIONS), np.uint8)
     if full.any():
         starts = at[:-1][full]
@@ -64,8 +71,8 @@ def _sketches(shingles: np.ndarray, at: np.ndarray) -> list[pa.Array]:
         key[full, 0] = np.add.reduceat(shingles, starts)
         key[full, 1] = np.add.reduceat(shingles * (shingles >> np.uint64(31)), starts)
         values = min_max_values(shingles, starts)
-        by_band = values.reshape(len(starts), -1, BAND_VALUES)
-        bands[full] = (by_band * _BAND_MULTIPLIERS).sum(axis=2) + np.arange(bands.shape[1], dtype=np.uint64)
+        by_band = values[:, : band * bands.shape[1]].reshape(len(starts), -1, band)
+        bands[full] = (by_band * _BAND_MULTIPLIERS[:band]).sum(axis=2) + np.arange(bands.shape[1], dtype=np.uint64)
         signature[full] = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8)
     band_offsets = np.arange(0, bands.size + 1, bands.shape[1])
     return [
@@ -308,8 +315,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     document.  Other columns are ignored, and an empty table gives an empty
     result.
     """
-    least = _least_matches(min_percent)
-    sketches = stored(_of_shingles(docs, shingle_words, _sketches, _SKETCH), "sketches")
+    least, band = _least_matches(min_percent), band_values(min_percent)
+    sketches = stored(_of_shingles(docs, shingle_words, lambda *found: _sketches(*found, band), _SKETCH), "sketches")
     linkable = (F.col("shingles") > 0) & F.col("doc_id").isNotNull()
 
     # Documents with equal sets are one class, named by the smallest doc_id.

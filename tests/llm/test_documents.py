@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, sharding
 from farpoint.llm.fingerprints import PrefixHashes, fingerprint, fingerprint_likeness, likeness, text_fingerprint
 
@@ -143,6 +144,24 @@ def test_sets_are_compared_in_small_blocks(spark, monkeypatch):
     assert seen.value < 240  # few pairs need their whole sets
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_find_pairs_at_the_limit(percent):
+    band = near_dedup.band_values(percent)
+    assert (1 - (percent / 100) ** band) ** (2 * near_dedup.PERMUTATIONS // band) < 1 / 50_000
+
+
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    # Made-up pairs of 196 shingles each: the first five share 176 (81% of their union), the others 170 (77%).
+    rows = []
+    for k in range(0, 20, 2):
+        text = words(200, k).split()
+        changed = 20 if k < 10 else 26
+        rows += [(k, " ".join(text)), (k + 1, " ".join([*text[:-changed], *(f"new{j}" for j in range(changed))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert left == {*range(0, 10, 2), *range(10, 20)}
+
+
 def test_connected_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in near_dedup.connected(edges).collect()} == {(k, 1) for k in range(2, 61)}
