@@ -6,13 +6,14 @@ whole table and reduces its output to ids, counts and digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, sharding, url_rules
-
+from farpoint.llm import bpe, clusters, exact_dedup, line_dedup, mixing, near_dedup, packing, quality, sharding, url_rules, vector_codes
+from farpoint.llm.tables import join_groups
 
 # Rules of the URL job: a host with its subdomains, the beginning of the path, a verdict.
 URL_RULES = [
@@ -71,13 +72,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def encoded(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """``docs`` with ids (binary, four bytes each), n_tokens and decoded text.
+def _tokenizer_path(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names, or a path of its own."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+
 
-    ``tokenizer`` is a file of the folder that TOKENIZER_DIR names, or a path.
-    """
-    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    return bpe.encode(docs, path, decoded=True).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+def encoded(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """``docs`` with ids (binary, four bytes each), n_tokens and decoded text."""
+    return bpe.encode(docs, _tokenizer_path(tokenizer), decoded=True).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +105,27 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of each embedding vector, and how much of it and of its label the codes lose."""
+    coded, codebooks = vector_codes.vector_codes(_table(spark, folder, "embeddings"), keep=["label"])
+    coded = coded.withColumn("group", F.struct("label"))  # structs of null are equal, nulls are not
+    losses = coded.groupBy("group").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("size"))
+    code = F.concat(*[F.lpad(F.lower(F.hex(F.col("codes")[part])), 2, "0") for part in range(len(codebooks))])
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return join_groups(coded, losses, ["group"], "size", coded.count()).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of eight clusters each embedding vector belongs to, and how far it lies from the centroid."""
+    return clusters.centroid_clusters(_table(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in training sequences of 2048 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(bpe.encode(docs, _tokenizer_path("word_bpe_49k.json")))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -3,7 +3,8 @@
 Texts arrive as the byte buffer of an Arrow column.  A word is a run of bytes
 other than space and ``\\t \\n \\v \\f \\r``, with A-Z lower-cased; its hash is a
 polynomial over its bytes, read off one running sum over the whole buffer, so
-no Python code runs per word.
+no Python code runs per word.  Polynomials modulo 2^64 collide on some long words
+whatever their base, so long words, which are rare, are hashed one by one.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 18  # texts hashed together; keeps the work arrays in cache
+LONG_WORD = 64  # bytes; up to here no two words are known to collide
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -28,6 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _LETTERS = np.arange(256, dtype=np.uint64)
 _EXACT_VALUE = mix(_LETTERS + np.uint64(1))
 _LETTERS[65:91] += np.uint64(32)
+_LOWER_CASE = _LETTERS.astype(np.uint8)
 _BYTE_VALUE = mix(_LETTERS + np.uint64(1))
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -84,6 +88,9 @@ def word_hashes(
     values = _BYTE_VALUE if ignore_case else _EXACT_VALUE
     np.cumsum(values[data] * powers[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        word = data[starts[k] : ends[k]]
+        hashes[k] = xxh3_64_intdigest((_LOWER_CASE[word] if ignore_case else word).tobytes())
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
 

@@ -150,6 +150,18 @@ def test_bands_find_pairs_at_the_limit(percent):
     assert (1 - (percent / 100) ** band) ** (2 * near_dedup.PERMUTATIONS // band) < 1 / 50_000
 
 
+def same_by_polynomial(length: int) -> tuple[str, str]:
+    """Two opposite Thue-Morse words, which any polynomial modulo 2^64 maps alike."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(length))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_do_not_collide(spark):
+    a, b = same_by_polynomial(1024)
+    docs = spark.createDataFrame([(1, a), (2, b), (3, a.upper())], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_pipeline_drops_documents_that_share_four_fifths(spark):
     # Made-up pairs of 196 shingles each: the first five share 176 (81% of their union), the others 170 (77%).
     rows = []
@@ -223,7 +235,7 @@ def test_token_ids_equal_the_librarys():
     parts = ["a", "The", "é", "e\u0301", "\u0301", " ", "\n", "  ", "\x85", "\xa0", "\x1c", "<|endoftext|>", "<|END", "'s", "12", "!?", "İ", "漢字", "\x00", "_x"]
     rng = random.Random(1)
     made = ["".join(rng.choices(parts, k=rng.choice([2, 40, 900]))) for _ in range(300)]
-    made += [text or "" for text in texts().values()]
+    made += [text or "" for text in texts().values()] + [*same_by_polynomial(2048)]
     for text, ids in zip(made, encoder.encode([text.encode() for text in made])):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
