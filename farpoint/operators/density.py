@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.geometry import cell_side, distance, floor_index, in_buckets, normalize_zero
-from farpoint.operators.neighbors import PRUNE_SLACK, outlier_coords
+from farpoint.operators.neighbors import PRUNE_SLACK, near_pairs, outlier_coords
 from farpoint.session import checkpoint_dir
 
 # Half of the cells around a cell, so that each pair of cells comes up once.
@@ -61,8 +61,8 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """``id, cluster_id`` for every point (id, x, y): the smallest id of its
     cluster, null for outliers (at most M points within D).
 
-    Equal coordinates share a cluster.  Coordinates beyond 2^50 cells, where
-    doubles no longer tell neighbours apart, are linked to equal ones only.
+    Equal coordinates share a cluster.  Coordinates too far out for cells of
+    their own are linked by measured distances alone.
     """
     checkpoint_dir(points.sparkSession)
     at = points.select("id", normalize_zero(F.col("x")).alias("x"), normalize_zero(F.col("y")).alias("y"))
@@ -88,14 +88,13 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
         .join(members.select(F.col("cell").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by")), "b")
         .where(distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")) <= F.lit(float(d)))
     )
-    bridges = connected_components(measured.select(F.col("pa").alias("a"), F.col("pb").alias("b")))
-
-    clusters = (
-        patch(cells.select("i", "j", F.col("cell").alias("a")), "a", "patch")
-        .join(bridges.select(F.col("node").alias("patch"), "component"), "patch", "left")
-        .select("i", "j", F.coalesce("component", "patch").alias("cluster_id"))
-    )
-    of_coords = placed.join(clusters, ["i", "j"]).select("x", "y", "cluster_id").unionByName(
-        dense.where("NOT near").select("x", "y", F.col("first_id").alias("cluster_id"))
-    )
+    links = measured.select(F.col("pa").alias("a"), F.col("pb").alias("b"))
+    of_cells = patch(cells.select("i", "j", F.col("cell").alias("a")), "a", "patch").select("i", "j", "patch")
+    far = dense.where("NOT near").select("x", "y", F.col("first_id").alias("patch"))
+    located = placed.join(of_cells, ["i", "j"]).select("x", "y", "patch").unionByName(far)
+    if not far.isEmpty():
+        columns = ["x", "y", "patch"]
+        links = links.unionByName(near_pairs(far, located, d, [], columns, columns).select(F.col("l_patch").alias("a"), F.col("r_patch").alias("b")))
+    bridges = connected_components(links).select(F.col("node").alias("patch"), "component")
+    of_coords = located.join(bridges, "patch", "left").select("x", "y", F.coalesce("component", "patch").alias("cluster_id"))
     return at.join(of_coords, ["x", "y"], "left").select("id", "cluster_id")

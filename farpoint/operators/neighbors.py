@@ -64,7 +64,7 @@ def _buckets(df: DataFrame, d, by: Sequence[str]) -> DataFrame:
     return df.withColumn("bx", bucket_index(F.col("x"), side)).withColumn("bj", bucket_index(F.col("y"), side))
 
 
-def _pairs(left: DataFrame, right: DataFrame, d, by: Sequence[str], left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
+def near_pairs(left: DataFrame, right: DataFrame, d, by: Sequence[str], left_cols: Sequence[str], right_cols: Sequence[str]) -> DataFrame:
     """Range join: rows of ``left`` and ``right`` (same keys ``by``) whose
     coordinates lie within D.  Left columns come out prefixed ``l_``,
     right ones ``r_``, plus ``dist``."""
@@ -93,7 +93,7 @@ def distance_join(points: DataFrame, d, by: Sequence[str] = ()) -> DataFrame:
     ``by..., id, neighbor_id, dist``.  The rows of an id number B(p)."""
     check_distance(d)
     pts = points.select(*by, "id", "x", "y")
-    pairs = _pairs(pts, pts, d, by, ["id", "x", "y"], ["id", "x", "y"])
+    pairs = near_pairs(pts, pts, d, by, ["id", "x", "y"], ["id", "x", "y"])
     return pairs.select(*by, F.col("l_id").alias("id"), F.col("r_id").alias("neighbor_id"), "dist")
 
 
@@ -102,7 +102,7 @@ def coordinate_counts(queries: DataFrame, coords: DataFrame, d, by: Sequence[str
 
     ``queries`` holds distinct ``by..., x, y``; ``coords`` the weighted
     coordinates of the whole set (``weighted_coords``)."""
-    pairs = _pairs(queries, coords, d, by, ["x", "y"], ["x", "y", "w"])
+    pairs = near_pairs(queries, coords, d, by, ["x", "y"], ["x", "y", "w"])
     return pairs.groupBy(*by, F.col("l_x").alias("x"), F.col("l_y").alias("y")).agg(
         F.sum("r_w").alias("n_neighbors")
     )

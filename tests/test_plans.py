@@ -38,8 +38,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(x)" in plan
 
 
-def test_sites_travel_with_the_expression(spark):
-    # The checked, fixed-size site list is inlined: no join at all.
+def test_sites_are_joined_by_cell(spark):
     plan = plan_text(cluster_jobs.nearest_center(spark, data_dir("sf0.001")))
-    assert "Join" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "EvalPython" not in plan

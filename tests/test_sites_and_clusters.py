@@ -83,3 +83,10 @@ def test_density_clusters_equal_brute_force(spark):
             want |= dict.fromkeys(group, min(group))
     got = density_clusters(spark.createDataFrame(points, "id long, x double, y double"), d, m).collect()
     assert {r.id: r.cluster_id for r in got} == want
+
+
+def test_far_chains_are_linked_by_distance(spark):
+    # At 3e14 doubles are 1/16 apart, far closer than D.
+    rows = [(k, 3e14 + k / 16, 0.0) for k in range(7)] + [(10 + k, 3e14 + 2 + k / 16, 0.0) for k in range(7)] + [(20 + k, k / 16, 0.0) for k in range(7)]
+    got = density_clusters(spark.createDataFrame(rows, "id long, x double, y double"), 0.5, 2).collect()
+    assert {r.id: r.cluster_id for r in got} == {k: k // 10 * 10 for k, _, _ in rows}
