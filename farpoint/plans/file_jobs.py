@@ -14,6 +14,7 @@ from farpoint.operators import compare, grid
 from farpoint.operators import kcenter as kc
 from farpoint.operators import neighbors as nb
 from farpoint.plans.cluster_jobs import auto_radius
+from farpoint.plans.outlier_jobs import load_points
 from farpoint.session import run_path, store_path
 from farpoint.sources import text
 from farpoint.sources.tables import read_table
@@ -267,3 +268,17 @@ def kcenter_outlier_report_from_text(
         F.when(ok, F.col("n_sure")).alias("n_sure"),
         F.when(ok, F.col("n_uncertain")).alias("n_uncertain"),
     )
+
+
+def export_point_text(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Export the clean points as ``x,y`` text with a folder for each fleet, and
+    load them back: ``fleet, x, y``.
+
+    The export lies in ``output_path``, by default a stored folder of this input
+    that the next run exports to again.
+    """
+    path = output_path or store_path(spark, "point_text", tables_dir)
+    text.write_point_text(load_points(spark, tables_dir).select("fleet", "x", "y"), path)
+    return text.read_point_text(spark, path, partitions)

@@ -10,9 +10,13 @@ cast), so it runs inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farpoint.sources.tables import read_if_present
+
 # Decimal literal: optional sign, digits with an optional point (or a
 # point followed by digits), optional exponent.  ASCII digits only.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -133,21 +137,72 @@ def accepted_points(parsed: DataFrame) -> DataFrame:
     return ok.select("path", F.col("line_no").alias("id"), "x", "y")
 
 
-def read_point_file(spark, path: str) -> DataFrame:
-    """Load one headerless text file of points, one ``x,y`` per line:
-    ``id, x, y`` with id the 1-based line number.
+def number_lines(text: DataFrame) -> DataFrame:
+    """``line_no, value`` for the lines of ``spark.read.text``, numbered from 1.
+
+    Tasks read splits, so a line's number is its place in its split behind the
+    lines of all earlier ones (by file, then by offset).  Lines are not shuffled:
+    the files are read once to count the lines of each split and once to number them.
+    """
+    split = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = text.select("value", *split).withColumn("place", F.monotonically_increasing_id())
+    splits = lines.groupBy("file", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("file", "start")) - F.col("n")
+    offsets = splits.select("file", "start", (before + 1 - F.col("first")).alias("offset"))
+    return lines.join(offsets, ["file", "start"]).select((F.col("place") + F.col("offset")).alias("line_no"), "value")
+
+
+def read_point_file(spark: SparkSession, path: str) -> DataFrame:
+    """Load headerless text of points, one ``x,y`` per line: ``id, x, y`` with
+    id the 1-based line number, counted on over the files of a folder.
 
-    The file is read as text and numbered with ``zipWithIndex`` over the
-    ordered splits, so ids are line numbers however the file is split.
     Any invalid line fails the read, quoting the line.
     """
-    text = spark.read.text(path)
-    numbered = text.rdd.zipWithIndex().map(lambda r: (r[1] + 1, r[0][0])).toDF(["id", "value"])
-    parsed = parse_text_column(numbered, "value")
-    checked = parsed.withColumn(
-        "x",
-        F.when(F.col("problem").isNull(), F.col("x")).otherwise(
-            F.raise_error(F.concat(F.lit("invalid point line "), F.col("id").cast("string"), F.lit(": "), F.col("value"))).cast("double")
-        ),
-    )
-    return checked.select("id", "x", "y")
+    parsed = parse_text_column(number_lines(spark.read.text(path)))
+    message = F.concat(F.lit("invalid point line "), F.col("line_no").cast("string"), F.lit(": "), F.col("value"))
+    checked = F.when(F.col("problem").isNull(), F.col("x")).otherwise(F.raise_error(message).cast("double"))
+    return parsed.select(F.col("line_no").alias("id"), checked.alias("x"), "y")
+
+
+# Folder names of fleets.  They never look like numbers or dates, which Spark
+# would convert, and keep an empty name apart from a missing one.
+NO_FLEET = "unnamed"
+FLEET = "named-"
+
+
+def write_point_text(points: DataFrame, folder: str) -> None:
+    """Export points (fleet, x, y) as headerless ``x,y`` lines below ``folder``,
+    with a folder for each fleet.
+
+    Every export has a folder of its own and counts once it is complete and listed
+    in ``exports``; from then on ``read_point_text`` gives it in place of the one
+    before.  Nothing is deleted.
+    """
+    spark = points.sparkSession
+    number, _ = _last_export(spark, folder)
+    number += 1
+    path = f"{folder}/export-{number}-{uuid4().hex}"
+    name = F.coalesce(F.concat(F.lit(FLEET), F.url_encode("fleet")), F.lit(NO_FLEET))
+    line = F.concat_ws(",", F.col("x").cast("string"), F.col("y").cast("string"))
+    points.select(name.alias("fleet"), line.alias("line")).write.partitionBy("fleet").text(path)
+    spark.createDataFrame([(number, path)], "number long, path string").write.mode("append").parquet(f"{folder}/exports")
+
+
+def _last_export(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    exports = read_if_present(spark, f"{folder}/exports", "number long, path string")
+    last = exports and exports.agg(F.max(F.struct("number", "path"))).first()[0]
+    return (last["number"], last["path"]) if last else (0, None)
+
+
+def read_point_text(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """``fleet, x, y`` of the last complete export below ``folder``, a row for each
+    line, spread over as many ``partitions`` as asked for."""
+    _, path = _last_export(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no export of points in {folder}")
+    lines = spark.read.text(path)
+    name = F.col("fleet") if "fleet" in lines.columns else F.lit(NO_FLEET)  # no points, no folders
+    fleet = F.when(name.startswith(FLEET), F.url_decode(F.substr(name, F.lit(len(FLEET) + 1))))
+    x, y = (F.split("value", ",")[k].cast("double").alias(axis) for k, axis in enumerate("xy"))
+    points = lines.select(fleet.alias("fleet"), x, y)
+    return points.repartition(partitions) if partitions else points

@@ -47,6 +47,30 @@ def test_file_with_a_bad_line_yields_nothing(spark):
     assert [(r.path, r.bad_line, r.line, r.problem) for r in failed] == [("b", 2, "oops", "one_field")]
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        for name, numbers in (("a", range(1, 400)), ("b", range(400, 403)), ("c", []), ("d", range(403, 900))):
+            (tmp_path / name).write_text("".join(f"{k},{k % 7}.5\r\n" for k in numbers))
+        rows = text.read_point_file(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 4
+        assert sorted(tuple(r) for r in rows.collect()) == [(k, float(k), k % 7 + 0.5) for k in range(1, 900)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_export_comes_back_exactly(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    names = [None, "", "007", "7", "a/b", "unnamed", "named-", "2026-03-01", "null", "x=y %2F+é ", "__HIVE_DEFAULT_PARTITION__", ".", "NaN"]
+    values = [0.1, -0.0, 5e-324, 1.7976931348623157e308, 1 / 3, 1e22, 2.0**53 + 2]
+    first = [(name, values[k % 7], values[-k % 7]) for k, name in enumerate(names * 3)]
+    for rows in (first, [("7", 1.0, 2.0), ("7", 1.0, 2.0)], []):
+        text.write_point_text(spark.createDataFrame(rows, "fleet string, x double, y double"), folder)
+        got = text.read_point_text(spark, folder, partitions=3)
+        assert got.rdd.getNumPartitions() == 3
+        assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, rows))
+
+
 def test_read_point_file(spark, tmp_path):
     f = tmp_path / "points.txt"
     f.write_text("0.4,0.9\n0.5,4.1\n0.8,0.91")
