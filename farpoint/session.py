@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators rely on; the caller owns the session, so these
 # are applied only by ``configure``.
@@ -81,3 +81,11 @@ def store_path(spark: SparkSession, name: str, source: str) -> str:
     if not base:
         return work_path(spark, name, digest)
     return "/".join([base.rstrip("/"), "farpoint", name, digest])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a folder of its own on shared storage and read it
+    back, so that later steps start from files that outlive any executor."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
