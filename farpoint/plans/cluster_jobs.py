@@ -12,10 +12,11 @@ from farpoint.functions.joins import key_join
 from farpoint.operators import grid
 from farpoint.operators import kcenter as kc
 from farpoint.operators import neighbors as nb
+from farpoint.operators import partial_cover
 from farpoint.operators.density import density_clusters as clusters_of
 from farpoint.operators.nearest import nearest_site
 from farpoint.plans.outlier_jobs import load_points
-from farpoint.session import run_path
+from farpoint.session import run_path, stored
 from farpoint.sources.readings import xy_only
 from farpoint.sources.tables import read_table
 
@@ -37,6 +38,21 @@ def kcenter(spark: SparkSession, tables_dir: str, k: int = 8, groups: int = 4) -
     return kc.kcenter(_persisted_points(spark, tables_dir), k, groups)
 
 
+def kcenter_with_outliers(
+    spark: SparkSession, tables_dir: str, k: int = 32, percent: int = 1, left_out_path: str | None = None
+) -> DataFrame:
+    """k centres that serve all but the farthest ``percent`` of the points:
+    ``pick, id, x, y, radius``.
+
+    The points left out are written to ``left_out_path`` (id, x, y, dist), by
+    default a folder of this run.
+    """
+    points = stored(xy_only(load_points(spark, tables_dir)), "points")
+    centres, left_out = partial_cover.kcenter_with_outliers(points, k, points.count() * percent // 100)
+    left_out.write.parquet(left_out_path or run_path(spark, "points_left_out"))
+    return centres
+
+
 def radius_by_k(spark: SparkSession, tables_dir: str, k_max: int = 16) -> DataFrame:
     return kc.radius_by_k(_persisted_points(spark, tables_dir), k_max)
 
