@@ -1,12 +1,14 @@
 """k-center clustering that may leave out some of the points.
 
-For a guessed radius r, points are summed up in grid cells of side r /
-``FINENESS``, each standing for its most frequent coordinate.  Centres are chosen
-one by one where a disc just over r covers the most points not covered yet, and
-then everything within three times that disc counts as covered (Charikar et al.
-2001).  If k centres exist that serve all but z points within r, at most z points
-stay uncovered.  So each guess that fails proves a lower bound on the best radius,
-and a search between failing and working guesses ends near it.
+For a guessed radius r, points are summed up in grid cells of a fraction of r, each
+standing for its most frequent coordinate.  Centres are chosen one by one where a
+disc just over r covers the most points not covered yet, and a search between
+failing and working guesses ends near the best radius.
+
+If all points within three times a disc count as covered by it, at most z points
+stay uncovered whenever some k centres serve all but z points within r (Charikar et
+al. 2001).  This proves a quarter of the radius found to be too small for any k
+centres; where it does not, centres are also chosen by that rule.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from farpoint.operators.kcenter import nearest_centre
 from farpoint.operators.neighbors import attach_to_points
 from farpoint.session import stored
 
-FINENESS = (4, 8)  # cells to a radius; finer ones if the first result may be over 4 times the best
 GUESSES_PER_OCTAVE = 4
 OCTAVES = 60  # the smallest guess is this many halvings below the extent
 BUCKETS = 4096
@@ -66,8 +67,9 @@ def _heaviest_cells(coords: DataFrame, side: float, limit: int) -> np.ndarray:
     return rows.to_records(index=False)
 
 
-def greedy_cover(cells: np.ndarray, side: float, fineness: int, k: int) -> tuple[list[int], int]:
-    """Up to k cells whose discs cover the most points, and the points left uncovered."""
+def greedy_cover(cells: np.ndarray, side: float, fineness: int, k: int, spread: int) -> tuple[list[int], int]:
+    """Up to k cells whose discs hold the most points, each covering ``spread`` discs,
+    and how many points are left uncovered."""
     error = math.sqrt(2) * side  # between a point and what stands for its cell
     disc = side * fineness + 2 * error
     # Pairs of cells within a disc, found by the hash of the cell at each offset.
@@ -89,30 +91,37 @@ def greedy_cover(cells: np.ndarray, side: float, fineness: int, k: int) -> tuple
         gains = np.bincount(around, left[covered], len(cells))
         centres.append(int(gains.argmax()))
         at = cells[centres[-1]]
-        left[np.hypot(cells["x"] - at["x"], cells["y"] - at["y"]) <= 3 * disc] = 0
+        left[np.hypot(cells["x"] - at["x"], cells["y"] - at["y"]) <= spread * disc] = 0
     return centres, int(left.sum())
 
 
-def _search(coords: DataFrame, extent: float, k: int, z: int, fineness: int) -> tuple[list[tuple[float, float]], float]:
-    """Centres for the smallest radius that works, and one that the best k centres exceed."""
+def _guess(coords: DataFrame, radius: float, k: int, z: int, spread: int, fineness: int) -> list[tuple[float, float]]:
+    """Centres for this radius; none if they leave more than z points uncovered."""
     # k discs of the right radius meet no more cells than this; ten times as many
     # hold nearly all points that any good choice serves.
     limit = 10 * k * math.ceil(math.pi * (fineness + 2) ** 2)
-    works, fails, found = -1, OCTAVES * GUESSES_PER_OCTAVE, []
-
-    def radius(guess: int) -> float:
-        return extent * 2.0 ** (1 - guess / GUESSES_PER_OCTAVE)
-
-    while fails - works > 1:
-        guess = (works + fails) // 2
-        side = radius(guess) / fineness
-        cells = _heaviest_cells(coords, side, limit)
-        centres, uncovered = greedy_cover(cells, side, fineness, k)
-        if uncovered <= z:
-            works, found = guess, [(float(cells["x"][c]), float(cells["y"][c])) for c in centres]
-        else:
-            fails = guess
-    return found, radius(fails)
+    cells = _heaviest_cells(coords, radius / fineness, limit)
+    centres, uncovered = greedy_cover(cells, radius / fineness, fineness, k, spread)
+    return [(float(cells["x"][c]), float(cells["y"][c])) for c in centres] if uncovered <= z else []
+
+
+def _search(coords: DataFrame, extent: float, k: int, z: int, spread: int, fineness: int) -> list[tuple[float, float]]:
+    """Centres for about the smallest radius that works."""
+    found = []
+
+    def works(guess: int) -> bool:
+        nonlocal found
+        centres = _guess(coords, extent * 2.0 ** (1 - guess / GUESSES_PER_OCTAVE), k, z, spread, fineness)
+        found = centres or found
+        return bool(centres)
+
+    good, bad = 0, GUESSES_PER_OCTAVE  # one disc of twice the extent covers everything
+    while bad < OCTAVES * GUESSES_PER_OCTAVE and works(bad):
+        good, bad = bad, 2 * bad
+    while bad - good > 1:
+        guess = (good + bad) // 2
+        good, bad = (guess, bad) if works(guess) else (good, guess)
+    return found
 
 
 def _with_radius(coords: DataFrame, chosen: Sequence[tuple[float, float]], rank: int) -> tuple[DataFrame, float]:
@@ -150,14 +159,14 @@ def kcenter_with_outliers(points: DataFrame, k: int, left_out: int) -> tuple[Dat
     if sum(w for *_, w in crowded[:k]) >= rank:
         served, radius = _with_radius(coords, chosen, rank)
     else:
-        radius = math.inf
-        for fineness in FINENESS:
-            found, bound = _search(coords, min(max(width, height), 1e150), k, left_out, fineness)
-            again = _with_radius(coords, filled_up(found), rank)
+        extent = min(max(width, height), 1e150)
+        chosen = filled_up(_search(coords, extent, k, left_out, spread=1, fineness=4))
+        served, radius = _with_radius(coords, chosen, rank)
+        if _guess(coords, radius / 4, k, left_out, spread=3, fineness=16):
+            others = filled_up(_search(coords, extent, k, left_out, spread=3, fineness=8))
+            again = _with_radius(coords, others, rank)
             if again[1] < radius:
-                chosen, (served, radius) = filled_up(found), again
-            if radius <= 4 * bound:
-                break
+                chosen, (served, radius) = others, again
     at = spark.createDataFrame([(pick, *spot) for pick, spot in enumerate(chosen)], "pick int, x double, y double")
     centres = coords.join(F.broadcast(at), ["x", "y"]).select("pick", "id", "x", "y", F.lit(radius).alias("radius"))
 
