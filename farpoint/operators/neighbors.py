@@ -38,11 +38,9 @@ from farpoint.functions.geometry import (
     normalize_zero,
 )
 from farpoint.functions.joins import key_join
+from farpoint.operators.crowds import BUCKET_SLACK, all_coordinate_counts
 from farpoint.operators.grid import block_sums
 
-# Buckets are 1% wider than D so that rounding in x / side can never push
-# a neighbour at distance exactly D two buckets away.
-BUCKET_SLACK = 1.01
 # Pruning cells are 1% narrower than Λ so that a 3×3 block certainly lies
 # within D of its middle cell in double arithmetic.
 PRUNE_SLACK = 0.99
@@ -108,54 +106,6 @@ def coordinate_counts(queries: DataFrame, coords: DataFrame, d, by: Sequence[str
     )
 
 
-# Offsets to the buckets "after" a bucket: each unordered pair of
-# neighbouring buckets is visited once.
-HALF_OFFSETS = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
-
-
-def all_coordinate_counts(coords: DataFrame, d, by: Sequence[str] = ()) -> DataFrame:
-    """B for every weighted coordinate of the set: ``by..., x, y,
-    n_neighbors``.
-
-    Each unordered pair of coordinates within D is found once (a probe
-    visits only its own bucket and the four buckets after it, and within
-    a bucket only larger coordinates) and credits each side with the
-    other's weight; every coordinate also counts its own weight.  This
-    halves the distance evaluations and the rows sent to the join
-    compared with probing all nine buckets from every coordinate.
-    """
-    o = F.col("o")
-    offsets = F.array(
-        *[F.struct(F.lit(a).cast("bigint").alias("a"), F.lit(b).cast("bigint").alias("b")) for a, b in HALF_OFFSETS]
-    )
-    lb = _buckets(coords, d, by).select(
-        *by, F.col("x").alias("l_x"), F.col("y").alias("l_y"), F.col("w").alias("l_w"), "bx", "bj",
-        F.explode(offsets).alias("o"),
-    ).select(
-        *by, "l_x", "l_y", "l_w",
-        (F.col("bx") + o["a"]).alias("bx"),
-        (F.col("bj") + o["b"]).alias("bj"),
-        ((o["a"] == 0) & (o["b"] == 0)).alias("same"),
-    )
-    rb = _buckets(coords, d, by).select(
-        *by, "bx", "bj", F.col("x").alias("r_x"), F.col("y").alias("r_y"), F.col("w").alias("r_w")
-    )
-    joined = key_join(lb, rb, [*by, "bx", "bj"], null_safe=by)
-    ordered = ~F.col("same") | (F.struct("l_x", "l_y") < F.struct("r_x", "r_y"))
-    near = joined.where(ordered & (distance(F.col("l_x"), F.col("l_y"), F.col("r_x"), F.col("r_y")) <= as_col(d)))
-    credit = near.select(
-        *by,
-        F.explode(
-            F.array(
-                F.struct(F.col("l_x").alias("x"), F.col("l_y").alias("y"), F.col("r_w").alias("c")),
-                F.struct(F.col("r_x").alias("x"), F.col("r_y").alias("y"), F.col("l_w").alias("c")),
-            )
-        ).alias("e"),
-    ).select(*by, "e.x", "e.y", "e.c")
-    own = coords.select(*by, "x", "y", F.col("w").alias("c"))
-    return credit.unionByName(own).groupBy(*by, "x", "y").agg(F.sum("c").alias("n_neighbors"))
-
-
 def outlier_candidates(coords: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
     """Weighted coordinates that may still have B <= M.
 
@@ -251,13 +201,3 @@ def top_outliers(points: DataFrame, d, m, top: int) -> DataFrame:
     """``rank, id, x, y, n_neighbors`` of the ``top`` most isolated outliers."""
     ranked = rank_outliers(exact_outliers(points, d, m), top)
     return ranked.select("rank", "id", "x", "y", "n_neighbors")
-
-
-def is_outlier_flags(points: DataFrame, d, m, by: Sequence[str] = ()) -> DataFrame:
-    """Every point with ``is_outlier = (B <= M)``; B is only computed for
-    the points that survive pruning."""
-    found = exact_outliers(points, d, m, by).select(*by, "id", F.lit(True).alias("is_outlier"))
-    return (
-        key_join(points.select(*by, "id"), found, [*by, "id"], how="left", null_safe=by)
-        .select(*by, "id", F.coalesce(F.col("is_outlier"), F.lit(False)).alias("is_outlier"))
-    )
