@@ -4,7 +4,9 @@ One pass over a text gives the polynomial hash of each of its prefixes.  The
 hash of any span then follows from two of them, so two spans are compared in
 constant time and the longest common extension of two positions is found by
 binary search.  A fingerprint keeps the hashes of beginnings and endings of
-growing lengths, which lets the same search run on fingerprints alone.
+growing lengths, which lets the same search run on fingerprints alone.  It also
+keeps the smallest hashes of all spans of one fixed length: the content chooses
+them, so texts that share passages anywhere share some of these.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_566_083_941)
 STEPS = 4  # lengths that a fingerprint keeps per doubling
+WINDOW = 32  # code points in the spans that the content chooses
+KEPT_WINDOWS = 64
 _DIGITS = 6  # hexadecimal digits kept of each hash
 _LENGTHS = np.unique(np.floor(2 ** (np.arange(31 * STEPS) / STEPS)).astype(np.int64))
 
@@ -74,23 +78,33 @@ class PrefixHashes:
         return low
 
 
+def chosen_windows(hashes: PrefixHashes) -> np.ndarray:
+    """The smallest distinct hashes among all spans of ``WINDOW`` code points."""
+    count = hashes.length - WINDOW + 1
+    if count <= 0:
+        return np.zeros(0, np.int64)
+    inside = _reduced(hashes.sums[0, WINDOW:] - hashes.sums[0, :count])
+    windows = _reduced(inside * _powers.down[0, :count])
+    # Few hashes lie below this bound, yet nearly always enough of them.
+    low = np.unique(windows[windows < 2 * KEPT_WINDOWS * PRIME // count])
+    return (low if len(low) >= KEPT_WINDOWS else np.unique(windows))[:KEPT_WINDOWS]
+
+
 def text_fingerprint(text: str) -> str:
-    """``length:whole:beginnings:endings`` in hexadecimal digits."""
+    """``length:whole:windows:beginnings:endings`` in hexadecimal digits."""
     hashes = PrefixHashes(text)
     lengths = _LENGTHS[: np.searchsorted(_LENGTHS, hashes.length, "right")]
     spans = np.concatenate([hashes.span(lengths * 0, lengths), hashes.span(hashes.length - lengths, hashes.length + lengths * 0)])
     kept = (spans % (1 << 4 * _DIGITS)).astype(">u4").tobytes().hex()
     kept = "".join(kept[k + 8 - _DIGITS : k + 8] for k in range(0, len(kept), 8))
     half = len(lengths) * _DIGITS
-    return f"{hashes.length:x}:{int(hashes.span(0, hashes.length)):x}:{kept[:half]}:{kept[half:]}"
+    windows = chosen_windows(hashes).astype(">u4").tobytes().hex()
+    return f"{hashes.length:x}:{int(hashes.span(0, hashes.length)):x}:{windows}:{kept[:half]}:{kept[half:]}"
 
 
-def fingerprint_likeness(a: str, b: str) -> float:
-    """Share of the longer text that both have in common at their beginning
-    and end, from 0 to 1; up to a fifth of each common part can be missed."""
-    (n, whole, *parts), (m, other, *other_parts) = a.split(":"), b.split(":")
-    if (n, whole) == (m, other):
-        return 1.0
+def _common_ends(parts: list[str], other_parts: list[str]) -> int:
+    """Code points that two texts have in common at their beginning and end;
+    up to a fifth of each can be missed."""
     common = 0
     for mine, theirs in zip(parts, other_parts):
         low, high = 0, min(len(mine), len(theirs)) // _DIGITS
@@ -99,7 +113,30 @@ def fingerprint_likeness(a: str, b: str) -> float:
             at = slice((middle - 1) * _DIGITS, middle * _DIGITS)
             low, high = (middle, high) if mine[at] == theirs[at] else (low, middle - 1)
         common += int(_LENGTHS[low - 1]) if low else 0
-    return min(1.0, common / max(int(n, 16), int(m, 16)))
+    return common
+
+
+def _shared_windows(windows: str, others: str) -> float:
+    """Estimated share of all windows of two texts that are in both."""
+    mine, theirs = ({text[k : k + 8] for k in range(0, len(text), 8)} for text in (windows, others))
+    smallest = sorted(mine | theirs)[:KEPT_WINDOWS]
+    return sum(window in mine and window in theirs for window in smallest) / max(1, len(smallest))
+
+
+def fingerprint_likeness(a: str, b: str) -> float:
+    """Share of the longer text that the other one has too, from 0 to 1.
+
+    It is the larger of two values: what the texts have in common at their
+    beginning and end, and an estimate from the windows that both share, in any
+    place and order.  Texts shorter than a window only have the first.
+    """
+    (n, whole, windows, *parts), (m, other, others, *other_parts) = a.split(":"), b.split(":")
+    if (n, whole) == (m, other):
+        return 1.0
+    shorter, longer = sorted((int(n, 16), int(m, 16)))
+    shared = _shared_windows(windows, others)
+    anywhere = shared / (1 + shared) * (shorter + longer)
+    return min(shorter, max(_common_ends(parts, other_parts), anywhere)) / longer
 
 
 def fingerprint(text: Column) -> Column:

@@ -258,6 +258,20 @@ def test_fingerprints(docs):
     assert 0.4 < fingerprint_likeness(text_fingerprint(a), text_fingerprint(half)) <= 0.6
 
 
+def test_likeness_of_scattered_edits_and_moved_passages():
+    def alike(a: str, b: str) -> float:
+        return fingerprint_likeness(text_fingerprint(a), text_fingerprint(b))
+
+    text, other = words(2000, 7), words(2000, 8)
+    tenth = len(text) // 10
+    assert alike(text, "#" + text[1:-1] + "#") > 0.8
+    assert alike(text, text[:tenth] + "#" + text[tenth + 1 : 9 * tenth] + "#" + text[9 * tenth + 1 :]) > 0.8
+    assert alike(text, text[5 * tenth :] + text[: 5 * tenth]) > 0.8
+    assert 0.3 < alike(text, other[: 3 * tenth] + text[3 * tenth : 8 * tenth] + other[8 * tenth :]) < 0.7
+    assert alike("a" * 100, "a" * 1000) == 0.1
+    assert alike("", text) == alike("short", "") == 0.0 and alike("", "") == 1.0
+
+
 def test_common_extension_equals_a_scan():
     rng = random.Random(2)
     for _ in range(200):
