@@ -72,26 +72,34 @@ def greedy_cover(cells: np.ndarray, side: float, fineness: int, k: int, spread:
     and how many points are left uncovered."""
     error = math.sqrt(2) * side  # between a point and what stands for its cell
     disc = side * fineness + 2 * error
-    # Pairs of cells within a disc, found by the hash of the cell at each offset.
+    # Cells within a disc of others, found by the hash of the cell at each offset;
+    # there are too many such pairs to hold them all.
     factor = np.int64(0x5851F42D4C957F2D)
     with np.errstate(over="ignore"):
         keys = cells["i"] * factor + cells["j"]
-        order = np.argsort(keys)
-        offsets = range(-math.ceil(disc / side) - 1, math.ceil(disc / side) + 2)
-        pairs = []
-        for a in offsets:
-            for b in offsets:
-                wanted = keys + (np.int64(a) * factor + np.int64(b))
-                other = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
-                near = (keys[other] == wanted) & (np.hypot(cells["x"] - cells["x"][other], cells["y"] - cells["y"][other]) <= disc)
-                pairs.append(np.stack([np.flatnonzero(near), other[near]]).astype(np.int32))
-    around, covered = np.concatenate(pairs, axis=1)
-    left, centres = cells["size"].astype(np.int64), []
+        steps = np.arange(-math.ceil(disc / side) - 1, math.ceil(disc / side) + 2)
+        offsets = (steps[:, None] * factor + steps).ravel()
+    order = np.argsort(keys)
+    ranked = keys[order]
+    x, y, left = cells["x"], cells["y"], cells["size"].astype(np.int64)
+    gains = np.zeros(len(cells), np.int64)
+
+    def credit(rows: np.ndarray, points: np.ndarray) -> None:
+        """Add the points of these cells to the gain of every cell whose disc holds them."""
+        for offset in offsets:
+            wanted = keys[rows] + offset
+            other = order[np.minimum(np.searchsorted(ranked, wanted), len(keys) - 1)]
+            near = (keys[other] == wanted) & (np.hypot(x[rows] - x[other], y[rows] - y[other]) <= disc)
+            gains[other[near]] += points[near]
+
+    credit(order, left[order])  # in the order of the keys, which are found faster so
+    centres = []
     while len(centres) < k and left.any():
-        gains = np.bincount(around, left[covered], len(cells))
         centres.append(int(gains.argmax()))
         at = cells[centres[-1]]
-        left[np.hypot(cells["x"] - at["x"], cells["y"] - at["y"]) <= spread * disc] = 0
+        served = order[((np.hypot(x - at["x"], y - at["y"]) <= spread * disc) & (left > 0))[order]]
+        credit(served, -left[served])
+        left[served] = 0
     return centres, int(left.sum())
 
 

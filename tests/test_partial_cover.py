@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from farpoint.operators.partial_cover import kcenter_with_outliers, nth_smallest
+from farpoint.operators.partial_cover import greedy_cover, kcenter_with_outliers, nth_smallest
 
 
 def distances(points, centres):
@@ -54,3 +56,19 @@ def test_nth_smallest_counts_weights(spark):
 def test_no_points(spark):
     centres, out = kcenter_with_outliers(spark.createDataFrame([], "id long, x double, y double"), 3, 1)
     assert centres.count() == out.count() == 0
+
+
+def test_choosing_centres_holds_no_list_of_cell_pairs():
+    side = np.arange(160)
+    i, j = (a.ravel() for a in np.meshgrid(side, side))
+    cells = np.rec.fromarrays([i, j, 1 + i * j % 7, i + 0.5, j + 0.5], names="i,j,size,x,y")
+    tracemalloc.start()
+    centres, uncovered = greedy_cover(cells, 1.0, 12, 3, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    reach = 12 + 2 * math.sqrt(2)
+    left = cells["size"].copy()
+    for centre in centres:
+        left[np.hypot(i - i[centre], j - j[centre]) <= reach] = 0
+    assert (len(centres), uncovered) == (3, left.sum())
+    assert peak < 200 * len(cells)  # each cell has some 700 others in its disc
