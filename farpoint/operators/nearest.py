@@ -19,6 +19,7 @@ from farpoint.functions.geometry import block_offsets, distance, is_finite
 # Cells are taken this share of a side wider when sites are ruled out, so that
 # rounding in x / side cannot lose one.
 CELL_SLACK = 0.001
+SHARES = 16
 
 
 def _grid(points: DataFrame, sites: DataFrame) -> tuple[float, int] | None:
@@ -51,9 +52,13 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     side, n_levels = grid
     located = points.select("id", "x", "y", F.floor(F.col("x") / side).alias("i"), F.floor(F.col("y") / side).alias("j"))
     kept = _sites_by_cell(located.select("i", "j").distinct(), sites, side, n_levels)
-    near = F.min(F.struct(distance(F.col("x"), F.col("y"), F.col("sx"), F.col("sy")).alias("dist"), "site_id")).alias("s")
+    # The points of a dense cell are dealt over SHARES keys, each with the cell's sites.
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    around = kept.groupBy("i", "j").agg(F.collect_list(F.struct("site_id", "sx", "sy")).alias("sites")).select("*", shares)
+    dealt = located.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
+    near = F.array_min(F.transform("sites", lambda s: F.struct(distance(F.col("x"), F.col("y"), s["sx"], s["sy"]).alias("dist"), s["site_id"].alias("site_id"))))
     return (
-        located.join(kept, ["i", "j"]).groupBy("id", "x", "y").agg(near)
+        dealt.join(around, ["i", "j", "share"]).select("id", "x", "y", near.alias("s"))
         .select("id", "x", "y", "s.site_id", "s.dist")
     )
 

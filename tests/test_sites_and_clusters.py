@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from farpoint.operators.density import connected_components, density_clusters
 from farpoint.operators.kcenter import extend_centres
@@ -90,3 +91,12 @@ def test_far_chains_are_linked_by_distance(spark):
     rows = [(k, 3e14 + k / 16, 0.0) for k in range(7)] + [(10 + k, 3e14 + 2 + k / 16, 0.0) for k in range(7)] + [(20 + k, k / 16, 0.0) for k in range(7)]
     got = density_clusters(spark.createDataFrame(rows, "id long, x double, y double"), 0.5, 2).collect()
     assert {r.id: r.cluster_id for r in got} == {k: k // 10 * 10 for k, _, _ in rows}
+
+
+def test_points_meet_their_sites_without_being_sorted_again(spark):
+    # All points lie in one cell: grouping them by that cell alone would put them in one task.
+    points = spark.range(400).select("id", (F.col("id") / 1000).alias("x"), F.lit(0.25).alias("y"))
+    sites = spark.createDataFrame([(1, 0.0, 0.0), (2, 50.0, 0.0)], "site_id bigint, x double, y double")
+    found = nearest_site(points, sites)
+    assert "SortAggregate(key=[id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["site_id"] for r in found.collect()} == {1} and found.count() == 400
