@@ -24,11 +24,14 @@ def stream_point_files(
     manifest: DataFrame,
     checkpoint: str,
     output: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> tuple[DataFrame, DataFrame]:
     """Land the valid lines of arriving files as typed points (partitioned
     by dataset) and quarantine the invalid ones with a reason.
 
+    A batch takes up to ``files_per_batch`` whole files: uploads are small, and
+    each batch has a cost of its own.
+
     Each batch writes into folders named by its batch id, replacing them
     if the batch is replayed after a failure, so every file's rows appear
     exactly once.  Returns (landed points, quarantined lines)."""
