@@ -6,9 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.geometry import normalize_zero
 from farpoint.operators import grid
 from farpoint.operators import neighbors as nb
+from farpoint.operators.tile_counts import Case, points_within
 from farpoint.plans.outlier_jobs import load_points
+from farpoint.session import stored
 from farpoint.sources.readings import xy_only
 from farpoint.sources.tables import read_table
 
@@ -114,21 +117,22 @@ def tune_outlier_params(
     candidate, and the chosen best (ties to smaller D, then smaller M).
 
     B depends on D alone, and a flag only needs to know whether B <= M, so
-    one pruned range join per candidate D, run with the largest M, gives
-    the exact B of every point that can be flagged for any M; the others
-    have B above every candidate M.
+    one search with the largest M gives, for every candidate D, the exact B of
+    each labelled point that can be flagged for any M; the others have B above
+    every candidate M.
     """
     points, judged = _judged_points(spark, tables_dir)
-    pts = xy_only(points)
-    coords = nb.weighted_coords(pts)
+    pts = stored(xy_only(points), "points")
     m_max = max(int(m) for m in candidate_m)
-    probes = pts.join(judged, on="id", how="left_semi")
-    counts = None
-    for d in candidate_d:
-        found = nb.outliers_among(probes, coords, float(d), m_max).select(
-            "id", "n_neighbors", F.lit(float(d)).alias("d")
-        )
-        counts = found if counts is None else counts.unionByName(found)
+    judged = stored(judged, "judged")
+    marked = pts.join(judged.select("id", F.lit(True).alias("asked")), on="id", how="left")
+    probes = stored(marked.where("asked").select("id", "x", "y"), "labelled")
+    coords = marked.groupBy(normalize_zero(F.col("x")).alias("x"), normalize_zero(F.col("y")).alias("y")).agg(
+        F.count(F.lit(1)).alias("w"), F.coalesce(F.max("asked"), F.lit(False)).alias("asked")
+    )
+    found = points_within(coords, [Case(float(d), m_max) for d in candidate_d])
+    distances = F.array(*[F.lit(float(d)) for d in candidate_d])
+    counts = nb.attach_to_points(probes, found.withColumn("d", distances[F.col("case")]), [], ["d", "n_neighbors"])
     grid_df = spark.createDataFrame([(float(d), int(m)) for d in candidate_d for m in candidate_m], "d double, m int")
     candidates = F.array(
         *[F.struct(F.lit(float(d)).alias("d"), F.lit(int(m)).alias("m")) for d in candidate_d for m in candidate_m]
