@@ -15,6 +15,7 @@ from farpoint.operators import neighbors as nb
 from farpoint.operators import partial_cover
 from farpoint.operators.density import density_clusters as clusters_of
 from farpoint.operators.nearest import nearest_site
+from farpoint.operators.tile_counts import Case, points_within
 from farpoint.plans.outlier_jobs import load_points
 from farpoint.session import run_path, stored
 from farpoint.sources.readings import xy_only
@@ -247,11 +248,9 @@ def propose_sites(spark: SparkSession, tables_dir: str, d: float = 0.5, m: int =
     proposed.  ``dist`` is how far the point was from a site, ``radius_after``
     how far the worst served point is once the site is added.
     """
-    served = nearest_sites(spark, tables_dir)
-    strays = nb.exact_outliers(served.select("id", "x", "y"), d, m).select("id")
-    path = run_path(spark, "propose_sites")
-    served.join(strays, "id", "left_anti").write.parquet(path)
-    candidates = spark.read.parquet(path)
+    served = stored(nearest_sites(spark, tables_dir).select("id", "x", "y", "dist"), "served")
+    strays = points_within(nb.weighted_coords(served), [Case(float(d), int(m))]).select("x", "y")
+    candidates = stored(served.join(strays, ["x", "y"], "left_anti"), "candidates")
     return kc.extend_centres(candidates.select("id", "x", "y", "dist"), k)
 
 

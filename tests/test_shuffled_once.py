@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sample_tables import data_dir
-from farpoint.plans import label_jobs
+from farpoint.plans import cluster_jobs, label_jobs
 
 
 def plan_text(df) -> str:
@@ -15,3 +15,10 @@ def test_candidate_distances_share_their_shuffles(spark):
         return plan_text(label_jobs.tune_outlier_params(spark, data_dir("sf0.001"), candidate_d, (1, 5))).count("Exchange hashpartitioning")
 
     assert exchanges(0.1, 0.5, 2.0) == exchanges(0.5)
+
+
+def test_served_points_are_found_once(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(cluster_jobs, "stored", lambda df, name, keep=cluster_jobs.stored: keep(kept.setdefault(name, df), name))
+    assert cluster_jobs.propose_sites(spark, data_dir("sf0.001"), k=2).count() == 2
+    assert "readings.parquet" not in plan_text(kept["candidates"])
