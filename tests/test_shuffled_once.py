@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from sample_tables import data_dir
 from farpoint.operators import grid
-from farpoint.plans import cluster_jobs, label_jobs
+from farpoint.plans import cluster_jobs, label_jobs, misc_jobs
 
 
 def plan_text(df) -> str:
@@ -33,3 +33,9 @@ def test_cells_are_shuffled_before_they_spread(spark):
     assert {r.i: (r.size, r.n_inner, r.n_outer) for r in sums.collect()} == {
         i: (1, *(sum(0 <= i + a < 40 for a in range(-r, r + 1)) for r in (1, 3))) for i in range(40)
     }
+
+
+def test_calibration_builds_its_coordinates_once(spark):
+    found = misc_jobs.calibrate_outlier_distance(spark, data_dir("sf0.001"), target=10)
+    assert "readings.parquet" not in plan_text(found)
+    assert found.count() == 1
